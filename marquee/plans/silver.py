@@ -184,3 +184,29 @@ def silver_views(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The eight silver tables built on the fly from the landing tables."""
     return build_silver(bronze.bronze_movies(spark, tables_dir),
                         bronze.bronze_credits(spark, tables_dir))
+
+
+def preview_silver_rows(spark: SparkSession, tables_dir: str, table: str = "cast",
+                        n: int = 5) -> DataFrame:
+    """Up to ``n`` rows of one silver table; the limit stops the scan early."""
+    return silver_views(spark, tables_dir)[table].limit(n)
+
+
+# An analyst question in SQL over the silver tables: box office per genre.
+DEFAULT_SILVER_SQL = """
+SELECT g.name AS genre, COUNT(DISTINCT m.movie_id) AS movies, SUM(m.revenue) AS total_revenue
+FROM movies m JOIN genres g ON g.movie_id = m.movie_id
+WHERE g.name IS NOT NULL
+GROUP BY g.name
+"""
+
+
+def sql_over_silver_df(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> DataFrame:
+    """Expose the silver tables as views under their names and run ``query``."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
+def sql_over_silver(spark: SparkSession, tables_dir: str, query: str = DEFAULT_SILVER_SQL) -> DataFrame:
+    return sql_over_silver_df(spark, silver_views(spark, tables_dir), query)
