@@ -137,7 +137,8 @@ def current_publication(spark: SparkSession, root: str) -> dict | None:
 
 
 def publish_atomic(spark: SparkSession, tables: Mapping[str, DataFrame], root: str,
-                   fmt: str = "parquet", extra: Mapping | None = None) -> dict:
+                   fmt: str = "parquet", extra: Mapping | None = None,
+                   extra_from_paths=None) -> dict:
     """Write all tables into a new generation, then make it visible at once."""
     root = root.rstrip("/")
     nums = _manifest_numbers(spark, root)
@@ -145,11 +146,16 @@ def publish_atomic(spark: SparkSession, tables: Mapping[str, DataFrame], root: s
     generation = f"gen-{number:010d}-{uuid.uuid4().hex[:8]}"
     paths = {}
     for name, df in tables.items():
+        if isinstance(df, str):
+            paths[name] = df
+            continue
         uri = f"{root}/{generation}/{name}"
         df.write.mode("errorifexists").format(fmt).save(uri)
         paths[name] = uri
     manifest = {"number": number, "generation": generation, "format": fmt,
                 "tables": paths, **(dict(extra) if extra else {})}
+    if extra_from_paths is not None:
+        manifest.update(extra_from_paths(paths))
     write_text(spark, f"{root}/{MANIFESTS}/{number:010d}.json", json.dumps(manifest))
     return manifest
 
