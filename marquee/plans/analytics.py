@@ -520,3 +520,27 @@ def shared_titles_df(movies: DataFrame) -> DataFrame:
 
 def shared_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared_titles_df(bronze.bronze_movies(spark, tables_dir))
+
+
+# --- search ---------------------------------------------------------------------------
+
+DEFAULT_TITLE_QUERY = "Lantern"
+
+
+def title_search_df(movies: DataFrame, query: str) -> DataFrame:
+    """Current movies whose folded title or original title contains the folded query."""
+    from marquee.functions.text import fold_text, fold_text_udf
+    q = fold_text(query) or ""
+    facts = current_movie_facts(movies, ["movie_id", "title", "original_title", "release_date",
+                                         "popularity"])
+    if q == "":
+        hits = facts.where(F.col("title").isNotNull())
+    else:
+        hits = facts.where(F.contains(F.coalesce(fold_text_udf("title"), F.lit("")), F.lit(q))
+                           | F.contains(F.coalesce(fold_text_udf("original_title"), F.lit("")),
+                                        F.lit(q)))
+    return hits.select("movie_id", "title", "release_date", "popularity")
+
+
+def title_search(spark: SparkSession, tables_dir: str, query: str = DEFAULT_TITLE_QUERY) -> DataFrame:
+    return title_search_df(bronze.bronze_movies(spark, tables_dir), query)
