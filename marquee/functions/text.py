@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# The helpers below run in Python workers; ship them by value so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SPACE = re.compile(r"\s+")
 
