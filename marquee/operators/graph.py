@@ -72,14 +72,19 @@ def bfs_distances(members: DataFrame, source, vertex: str = "vertex", group: str
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-10, max_iterations: int = 500) -> DataFrame:
+             tolerance: float = 1e-8, max_iterations: int = 500,
+             checkpoint_every: int = 1) -> DataFrame:
     """PageRank over an undirected simple graph: (vertex, rank), ranks sum to 1.
 
     ``vertices`` has column ``vertex``; ``edges`` has ``src``, ``dst`` with
     each undirected edge listed in both directions, once. Rank of a vertex
     without neighbours is spread evenly over all vertices. Iterates until the
     largest change of any rank is below ``tolerance`` times the least
-    possible rank.
+    possible rank; the remaining error is then below about six times that.
+    One aggregate per iteration yields both the change and the next
+    iteration's dangling mass. Each iteration reads the previous state twice,
+    so state is checkpointed (every ``checkpoint_every`` iterations, by
+    default each) to keep the plan from doubling per iteration.
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
@@ -91,8 +96,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
                      .select("vertex", F.coalesce("deg", F.lit(0)).alias("deg"),
                              F.lit(1.0 / n).alias("rank")).checkpoint())
     floor = (1.0 - damping) / n
-    for _ in range(max_iterations):
-        dangling = state.where(F.col("deg") == 0).agg(F.sum("rank")).first()[0] or 0.0
+    dangling = state.where(F.col("deg") == 0).agg(F.sum("rank")).first()[0] or 0.0
+    for i in range(1, max_iterations + 1):
         contrib = (edges.join(state.select(F.col("vertex").alias("src"),
                                            (F.col("rank") / F.col("deg")).alias("c")), "src")
                         .groupBy(F.col("dst").alias("vertex")).agg(F.sum("c").alias("inflow")))
@@ -100,8 +105,14 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
                     .select("vertex", "deg", "rank",
                             (F.lit(floor) + F.lit(damping) *
                              (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("next")))
-        delta = new.agg(F.max(F.abs(F.col("next") - F.col("rank")))).first()[0]
-        state = new.select("vertex", "deg", F.col("next").alias("rank")).checkpoint()
-        if delta is not None and delta < tolerance * floor:
+        new = new.select("vertex", "deg", F.col("next").alias("rank"),
+                         F.abs(F.col("next") - F.col("rank")).alias("delta"))
+        new = new.checkpoint() if i % checkpoint_every == 0 else new.cache()
+        stats = new.agg(F.max("delta").alias("delta"),
+                        F.sum(F.when(F.col("deg") == 0, F.col("rank"))).alias("dangling")).first()
+        old, state = state, new.drop("delta")
+        old.unpersist()
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] is not None and stats["delta"] < tolerance * floor:
             break
     return state.select("vertex", "rank")
