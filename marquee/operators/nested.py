@@ -47,10 +47,14 @@ def flatten_json_array(
     fields = list(fields or element.fieldNames())
     declared = T.StructType([f for f in element.fields if f.name in fields])
     parsed = parse_json_array(json_col, declared)
-    cols = [*keep]
     if flag_placeholder:
-        cols.append((cell_element_count(parsed) == 0).alias(PLACEHOLDER_FLAG))
-    exploded = df.select(*cols, F.explode_outer(parsed).alias("_element"))
+        # parse once; the count and the generator both read the parsed column
+        staged = df.select(*keep, parsed.alias("_parsed"))
+        keep_names = [c for c in staged.columns if c != "_parsed"]
+        cols = [*keep_names, (cell_element_count(F.col("_parsed")) == 0).alias(PLACEHOLDER_FLAG)]
+        exploded = staged.select(*cols, F.explode_outer("_parsed").alias("_element"))
+    else:
+        exploded = df.select(*keep, F.explode_outer(parsed).alias("_element"))
     lifted = [c for c in exploded.columns if c != "_element"]
     out = exploded.select(*lifted, *[F.col("_element").getField(f).alias(f) for f in fields])
     return fill_nulls(out, defaults or {})

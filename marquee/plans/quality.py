@@ -48,29 +48,43 @@ def landing_day(source_file):
 # --- JSON cells -----------------------------------------------------------------
 
 def _cell_state(col: str):
-    """'null', 'empty', 'bad' or 'elements' for one JSON cell, plus its element count."""
+    """'null', 'empty', 'bad' or 'elements' for one JSON cell, plus its element count.
+
+    Each cell is parsed once, in a projection; the aggregate reads the result.
+    """
     parsed = parse_json_array(col, JSON_ELEMENTS[col])
-    n = cell_element_count(parsed)
     raw = F.col(col)
     blank = F.lower(strip_ws(raw)).isin("", "null")
-    state = (F.when(raw.isNull(), "null")
-              .when(parsed.isNotNull() & (n == 0), "empty")
-              .when(parsed.isNull() & blank, "empty")
-              .when(parsed.isNull(), "bad")
-              .otherwise("elements"))
-    return state, n
+    return parsed, raw, blank
 
 
 def _health(df: DataFrame, columns) -> DataFrame:
+    parsed_cols = []
+    for c in columns:
+        parsed, raw, blank = _cell_state(c)
+        parsed_cols += [parsed.alias(f"{c}__p"), raw.isNull().alias(f"{c}__isnull"),
+                        blank.alias(f"{c}__blank")]
+    staged = df.select(*parsed_cols)
+    states = []
+    for c in columns:
+        p = F.col(f"{c}__p")
+        n = cell_element_count(p)
+        state = (F.when(F.col(f"{c}__isnull"), "null")
+                  .when(p.isNotNull() & (n == 0), "empty")
+                  .when(p.isNull() & F.col(f"{c}__blank"), "empty")
+                  .when(p.isNull(), "bad")
+                  .otherwise("elements"))
+        states += [state.alias(f"{c}__s"), n.alias(f"{c}__n")]
+    classified = staged.select(*states)
     aggs = []
     for c in columns:
-        state, n = _cell_state(c)
+        state, n = F.col(f"{c}__s"), F.col(f"{c}__n")
         aggs += [F.count(F.when(state == "null", 1)).alias(f"{c}__null"),
                  F.count(F.when(state == "empty", 1)).alias(f"{c}__empty"),
                  F.count(F.when(state == "bad", 1)).alias(f"{c}__bad"),
                  F.count(F.when(state == "elements", 1)).alias(f"{c}__cells"),
                  F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(f"{c}__elements")]
-    one = df.agg(*aggs)
+    one = classified.agg(*aggs)
     rows = [F.struct(F.lit(c).alias("column_name"),
                      F.col(f"{c}__null").alias("null_cells"),
                      F.col(f"{c}__empty").alias("empty_arrays"),
