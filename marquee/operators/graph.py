@@ -47,7 +47,7 @@ def bfs_distances(members: DataFrame, source, vertex: str = "vertex", group: str
                   max_iterations: int = 100000) -> DataFrame:
     """Least number of shared-group links from ``source`` to every reachable vertex.
 
-    Each round expands the frontier through groups not expanded before, so
+    Each step expands the frontier through groups not expanded before, so
     every membership is joined at most once over the whole search.
     """
     spark = members.sparkSession

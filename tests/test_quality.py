@@ -30,6 +30,7 @@ def test_cell_health_partitions_every_row(spark, odd_dir):
 
 
 def test_cell_health_classifies_cells(spark):
+    # made-up cells for the test, some deliberately corrupted
     cells = [None, "[]", "", "null", "[null]", "not json", '[{"id":1,"name":"a"},{"id":2,"name":"b"}]',
              '{"id":7,"name":"solo"}']
     df = movies_df(spark, [movie_row(i, genres=c) for i, c in enumerate(cells)])
@@ -51,6 +52,7 @@ def test_sentinel_audit_splits_placeholders(spark, odd_dir):
 
 
 def test_quarantine_gives_every_reason(spark):
+    # made-up deliveries for the test, deliberately faulty
     df = movies_df(spark, [movie_row(None, release_date="2009-02-30", genres="not json"),
                            movie_row(2, release_date="2009-12-10", genres="[]"),
                            movie_row(3, genres="[null]", keywords="")])

@@ -11,6 +11,7 @@ from tests.helpers import credit_row, credits_df, movie_row, movies_df
 
 
 def test_json_cells_follow_reading_rules(spark):
+    # made-up cells for the test, some deliberately corrupted
     cells = [
         ('[{"id":1,"name":"a"},{"id":2,"name":"b"}]', [(1, "a"), (2, "b")]),
         ("[]", [(-9999, None)]),
@@ -43,6 +44,7 @@ def test_json_cells_follow_reading_rules(spark):
 
 
 def test_cast_and_crew_fill_only_credit_id(spark):
+    # made-up credits for the test
     cast = ('[{"cast_id":242,"character":"Jake Sully","credit_id":"5602a8a7c3a3685532001c9a",'
             '"gender":2,"id":65731,"name":"Sam Worthington","order":0},'
             '{"cast_id":3,"character":"","gender":1,"name":"No Id","order":1}]')
