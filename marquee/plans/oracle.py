@@ -142,3 +142,32 @@ SELECT b.id AS movie_id, COUNT(*) AS deliveries, any_value(v.n) AS versions,
 FROM bronze_movies b JOIN v ON v.id = b.id JOIN d ON d.id = b.id
 GROUP BY b.id
 """
+
+# The newest version of every movie, typed as silver movies, with extracted_at.
+# Exact ties on (extracted_at, source_file) are broken by the typed columns in
+# order, greatest first with NULL lowest, which makes the choice deterministic.
+CURRENT_MOVIES_SQL = """
+WITH typed AS (
+  SELECT CAST(id AS VARCHAR) AS movie_id, title, CAST(budget AS DOUBLE) AS budget, homepage,
+         original_language, original_title, overview, CAST(popularity AS FLOAT) AS popularity,
+         CASE WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(release_date AS DATE) END AS release_date,
+         CAST(revenue AS DOUBLE) AS revenue,
+         CASE WHEN isfinite(runtime) THEN TRY_CAST(trunc(runtime) AS INTEGER) END AS runtime,
+         status, tagline, CAST(vote_average AS FLOAT) AS vote_average,
+         TRY_CAST(vote_count AS INTEGER) AS vote_count,
+         CAST(extracted_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS extracted_at, source_file
+  FROM bronze_movies WHERE id IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY extracted_at DESC, source_file DESC,
+           title DESC NULLS LAST, budget DESC NULLS LAST, homepage DESC NULLS LAST,
+           original_language DESC NULLS LAST, original_title DESC NULLS LAST,
+           overview DESC NULLS LAST, popularity DESC NULLS LAST, release_date DESC NULLS LAST,
+           revenue DESC NULLS LAST, runtime DESC NULLS LAST, status DESC NULLS LAST,
+           tagline DESC NULLS LAST, vote_average DESC NULLS LAST, vote_count DESC NULLS LAST) AS rn
+  FROM typed
+)
+SELECT movie_id, title, budget, homepage, original_language, original_title, overview, popularity,
+       release_date, revenue, runtime, status, tagline, vote_average, vote_count, extracted_at
+FROM ranked WHERE rn = 1
+"""

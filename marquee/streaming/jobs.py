@@ -39,8 +39,12 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                  .parquet(path))
 
 
+def _start(writer, checkpoint: str):
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 def _run(writer, checkpoint: str):
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q = _start(writer, checkpoint)
     q.awaitTermination()
     return q
 
@@ -54,17 +58,24 @@ def _landing_order(df: DataFrame) -> DataFrame:
 def stream_bronze_to_silver(spark: SparkSession, movies_path: str, credits_path: str,
                             silver_root: str, checkpoint_root: str,
                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Append every landed bronze row, converted, to the eight silver sinks."""
+    """Append every landed bronze row, converted, to the eight silver sinks.
+
+    The eight sink queries run concurrently, each with its own checkpoint.
+    """
     movies = file_stream(spark, movies_path, bronze.MOVIES_SCHEMA, files_per_batch)
     credits = file_stream(spark, credits_path, bronze.CREDITS_SCHEMA, files_per_batch)
+    running = []
     for name in TABLE_NAMES:
         if name == "movies":
             df = build_movies(movies)
         else:
             spec = CHILD_TABLES[name]
             df = build_child(spec, credits if spec.feed == "credits" else movies)
-        _run(df.writeStream.format("parquet").outputMode("append")
-               .option("path", f"{silver_root}/{name}"), f"{checkpoint_root}/{name}")
+        running.append(_start(df.writeStream.format("parquet").outputMode("append")
+                                .option("path", f"{silver_root}/{name}"),
+                              f"{checkpoint_root}/{name}"))
+    for q in running:
+        q.awaitTermination()
     stored = {n: spark.read.parquet(f"{silver_root}/{n}") for n in TABLE_NAMES}
     return table_counts(spark, stored)
 
