@@ -23,6 +23,7 @@ from marquee.operators.columns import strip_ws
 from marquee.operators.ranking import global_dense_rank
 from marquee.plans.current import (
     current_child,
+    current_child_with_facts,
     current_credits_child,
     current_movie_facts,
 )
@@ -90,18 +91,16 @@ def top_grossing_per_actor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- revenue by genre, date, company, country, language ------------------------
 
-def _movie_genres(movies: DataFrame) -> DataFrame:
-    """Distinct (movie_id, genre_id, genre_name) of current movies, names non-NULL."""
-    g = current_child(movies, "genres")
-    return (g.where(F.col("name").isNotNull())
-             .select("movie_id", F.col("id").alias("genre_id"), F.col("name").alias("genre_name"))
-             .distinct())
+def _genres_with(movies: DataFrame, facts, by_name_only: bool = False) -> DataFrame:
+    """Distinct genre rows of current movies (names non-NULL) with movie facts."""
+    g = current_child_with_facts(movies, "genres", facts).where(F.col("name").isNotNull())
+    cols = ["movie_id", *([] if by_name_only else [F.col("id").alias("genre_id")]),
+            F.col("name").alias("genre_name"), *[c for c in facts if c != "movie_id"]]
+    return g.select(*cols).distinct()
 
 
 def revenue_by_genre_df(movies: DataFrame) -> DataFrame:
-    genres = _movie_genres(movies)
-    facts = current_movie_facts(movies, ["movie_id", "revenue"])
-    return (genres.join(facts, "movie_id")
+    return (_genres_with(movies, ["revenue"])
                   .groupBy("genre_id", "genre_name")
                   .agg(F.count(F.lit(1)).alias("movies"),
                        F.sum("revenue").alias("total_revenue"),
@@ -129,12 +128,11 @@ def revenue_by_release_period(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def revenue_by_company_df(movies: DataFrame) -> DataFrame:
     """Companies ranked by the total revenue of their current movies."""
-    comp = current_child(movies, "production_companies")
+    comp = current_child_with_facts(movies, "production_companies", ["revenue"])
     comp = (comp.where(F.col("id") != F.lit(-9999))
-                .select("movie_id", F.col("id").alias("company_id"), "name"))
-    pairs = comp.select("company_id", "movie_id").distinct()
-    facts = current_movie_facts(movies, ["movie_id", "revenue"])
-    totals = (pairs.join(facts, "movie_id")
+                .select("movie_id", F.col("id").alias("company_id"), "name", "revenue"))
+    pairs = comp.select("company_id", "movie_id", "revenue").distinct()
+    totals = (pairs
                    .groupBy("company_id")
                    .agg(F.count(F.lit(1)).alias("movies"),
                         F.sum("revenue").alias("total_revenue"),
@@ -156,11 +154,10 @@ def revenue_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_by_country_df(movies: DataFrame, country_codes: DataFrame) -> DataFrame:
-    c = current_child(movies, "production_countries", extra_fields=())
+    c = current_child_with_facts(movies, "production_countries", ["revenue", "budget"])
     pairs = (c.where(F.col("iso_3166_1") != F.lit("XX"))
-              .select("iso_3166_1", "movie_id").distinct())
-    facts = current_movie_facts(movies, ["movie_id", "revenue", "budget"])
-    agg = (pairs.join(facts, "movie_id")
+              .select("iso_3166_1", "movie_id", "revenue", "budget").distinct())
+    agg = (pairs
                 .groupBy("iso_3166_1")
                 .agg(F.count(F.lit(1)).alias("movies"),
                      F.sum("revenue").alias("total_revenue"),
@@ -194,12 +191,10 @@ def revenue_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def genre_pair_cooccurrence_df(movies: DataFrame) -> DataFrame:
     """Pairs of genre names on the same current movie (a movie lists few genres)."""
-    g = _movie_genres(movies).select("movie_id", "genre_name").distinct()
-    a = g.select("movie_id", F.col("genre_name").alias("genre_a"))
+    g = _genres_with(movies, ["revenue"], by_name_only=True)
+    a = g.select("movie_id", F.col("genre_name").alias("genre_a"), "revenue")
     b = g.select("movie_id", F.col("genre_name").alias("genre_b"))
-    facts = current_movie_facts(movies, ["movie_id", "revenue"])
     return (a.join(b, "movie_id").where(F.col("genre_a") < F.col("genre_b"))
-             .join(facts, "movie_id")
              .groupBy("genre_a", "genre_b")
              .agg(F.count(F.lit(1)).alias("movies"), F.avg("revenue").alias("mean_revenue")))
 
@@ -209,11 +204,9 @@ def genre_pair_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roi_by_genre_year_df(movies: DataFrame) -> DataFrame:
-    g = _movie_genres(movies).select("movie_id", "genre_name").distinct()
-    facts = (current_movie_facts(movies, ["movie_id", "budget", "revenue", "release_date"])
-             .where((F.col("budget") > 0) & (F.col("revenue") > 0)
-                    & F.col("release_date").isNotNull()))
-    return (g.join(facts, "movie_id")
+    g = (_genres_with(movies, ["budget", "revenue", "release_date"], by_name_only=True)
+         .where((F.col("budget") > 0) & (F.col("revenue") > 0) & F.col("release_date").isNotNull()))
+    return (g
              .groupBy("genre_name", release_year("release_date").alias("release_year"))
              .agg(F.count(F.lit(1)).alias("movies"),
                   F.sum("budget").alias("total_budget"),
@@ -232,10 +225,9 @@ def rolling_release_counts_df(movies: DataFrame) -> DataFrame:
     runs over those few rows per genre, and missing years count as zero
     because a range frame over the year value only sums years present.
     """
-    g = _movie_genres(movies).select("movie_id", "genre_name").distinct()
-    facts = (current_movie_facts(movies, ["movie_id", "release_date"])
-             .where(F.col("release_date").isNotNull()))
-    counts = (g.join(facts, "movie_id")
+    g = (_genres_with(movies, ["release_date"], by_name_only=True)
+         .where(F.col("release_date").isNotNull()))
+    counts = (g
                .groupBy("genre_name", release_year("release_date").alias("release_year"))
                .agg(F.count(F.lit(1)).alias("movies")))
     w = Window.partitionBy("genre_name").orderBy("release_year").rangeBetween(-2, 0)
@@ -480,12 +472,10 @@ def person_career_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- keywords and titles -----------------------------------------------------------
 
 def _movie_keywords_by_year(movies: DataFrame) -> DataFrame:
-    k = current_child(movies, "keywords").where(F.col("name").isNotNull())
-    pairs = k.select("movie_id", F.col("name").alias("keyword")).distinct()
-    facts = (current_movie_facts(movies, ["movie_id", "release_date"])
-             .where(F.col("release_date").isNotNull())
-             .select("movie_id", release_year("release_date").alias("release_year")))
-    return pairs.join(facts, "movie_id")
+    k = (current_child_with_facts(movies, "keywords", ["release_date"])
+         .where(F.col("name").isNotNull() & F.col("release_date").isNotNull()))
+    return k.select("movie_id", F.col("name").alias("keyword"),
+                    release_year("release_date").alias("release_year")).distinct()
 
 
 def keyword_trends_by_year_df(movies: DataFrame, n: int = 10) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.conversions import release_year
-from marquee.plans.current import current_child, current_credits_child, current_movie_facts
+from marquee.plans.current import current_child_with_facts, current_credits_child, current_movie_facts
 from marquee.plans.silver import CHILD_TABLES, build_child
 from marquee.sources import bronze
 from marquee.sources.storage import checkpoint_root
@@ -38,11 +38,12 @@ def approx_distinct_people_by_department(spark: SparkSession, tables_dir: str) -
 
 
 def approx_distinct_keywords_by_year_df(movies: DataFrame) -> DataFrame:
-    k = current_child(movies, "keywords").where(F.col("name").isNotNull())
     facts = (current_movie_facts(movies, ["movie_id", "release_date"])
              .where(F.col("release_date").isNotNull())
              .select("movie_id", release_year("release_date").alias("release_year")))
-    words = (k.join(facts, "movie_id").groupBy("release_year")
+    k = (current_child_with_facts(movies, "keywords", ["release_date"])
+         .where(F.col("name").isNotNull() & F.col("release_date").isNotNull()))
+    words = (k.groupBy(release_year("release_date").alias("release_year"))
               .agg(distinct_estimate(F.col("name")).cast("bigint").alias("approx_keywords")))
     counts = facts.groupBy("release_year").agg(F.count(F.lit(1)).alias("movies"))
     return counts.join(words, "release_year", "left").select(
@@ -55,11 +56,11 @@ def approx_distinct_keywords_by_year(spark: SparkSession, tables_dir: str) -> Da
 
 
 def approx_revenue_quantiles_by_genre_df(movies: DataFrame) -> DataFrame:
-    g = (current_child(movies, "genres").where(F.col("name").isNotNull())
-         .select("movie_id", F.col("name").alias("genre_name")).distinct())
-    facts = current_movie_facts(movies, ["movie_id", "revenue"]).where(F.col("revenue") > 0)
+    g = (current_child_with_facts(movies, "genres", ["revenue"])
+         .where(F.col("name").isNotNull() & (F.col("revenue") > 0))
+         .select("movie_id", F.col("name").alias("genre_name"), "revenue").distinct())
     q = F.percentile_approx("revenue", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-    return (g.join(facts, "movie_id").groupBy("genre_name")
+    return (g.groupBy("genre_name")
              .agg(F.count(F.lit(1)).alias("movies"), q.alias("q"))
              .select("genre_name", "movies", F.col("q")[0].alias("p25"),
                      F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75")))

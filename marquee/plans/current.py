@@ -60,3 +60,21 @@ def current_credits_child(credits: DataFrame, name: str, extra_fields: Sequence[
     cols = [spec.json_column] + (["title"] if spec.keep_title else [])
     rows = current_credit_rows(credits, cols)
     return build_child(spec, rows, tuple(extra_fields))
+
+
+def current_child_with_facts(movies: DataFrame, name: str, facts: Sequence[str],
+                             extra_fields: Sequence[str] = ()) -> DataFrame:
+    """A movies-feed child table of current movies with typed movie columns
+    attached to every element row.
+
+    One newest-version reduction carries both the JSON column and the raw
+    columns behind ``facts``, so the child rows and the movie facts need no
+    second reduction and no join.
+    """
+    from marquee.plans.silver import typed_movie_columns
+    spec = CHILD_TABLES[name]
+    typed = typed_movie_columns()
+    raw = [c for c in facts if c != "movie_id"]
+    rows = current_movie_rows(movies, [spec.json_column, *raw])
+    keep = tuple(typed[c].alias(c) for c in raw)
+    return build_child(spec, rows, tuple(extra_fields), keep=keep)
