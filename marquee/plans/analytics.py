@@ -94,7 +94,7 @@ def top_grossing_per_actor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _genres_with(movies: DataFrame, facts, by_name_only: bool = False) -> DataFrame:
     """Distinct genre rows of current movies (names non-NULL) with movie facts."""
     g = current_child_with_facts(movies, "genres", facts).where(F.col("name").isNotNull())
-    cols = ["movie_id", *([] if by_name_only else [F.col("id").alias("genre_id")]),
+    cols = ["movie_key", "movie_id", *([] if by_name_only else [F.col("id").alias("genre_id")]),
             F.col("name").alias("genre_name"), *[c for c in facts if c != "movie_id"]]
     return g.select(*cols).distinct()
 
@@ -130,15 +130,15 @@ def revenue_by_company_df(movies: DataFrame) -> DataFrame:
     """Companies ranked by the total revenue of their current movies."""
     comp = current_child_with_facts(movies, "production_companies", ["revenue"])
     comp = (comp.where(F.col("id") != F.lit(-9999))
-                .select("movie_id", F.col("id").alias("company_id"), "name", "revenue"))
-    pairs = comp.select("company_id", "movie_id", "revenue").distinct()
+                .select("movie_key", "movie_id", F.col("id").alias("company_id"), "name", "revenue"))
+    pairs = comp.select("movie_key", "company_id", "revenue").distinct()
     totals = (pairs
                    .groupBy("company_id")
                    .agg(F.count(F.lit(1)).alias("movies"),
                         F.sum("revenue").alias("total_revenue"),
                         F.avg("revenue").alias("mean_revenue")))
     name_movies = (comp.where(F.col("name").isNotNull())
-                       .select("company_id", "name", "movie_id").distinct()
+                       .select("movie_key", "company_id", "name").distinct()
                        .groupBy("company_id", "name").agg(F.count(F.lit(1)).alias("n")))
     names = (name_movies.groupBy("company_id")
                         .agg(F.min(F.struct((-F.col("n")).alias("neg"), "name")).alias("b"))
@@ -156,7 +156,7 @@ def revenue_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_by_country_df(movies: DataFrame, country_codes: DataFrame) -> DataFrame:
     c = current_child_with_facts(movies, "production_countries", ["revenue", "budget"])
     pairs = (c.where(F.col("iso_3166_1") != F.lit("XX"))
-              .select("iso_3166_1", "movie_id", "revenue", "budget").distinct())
+              .select("movie_key", "iso_3166_1", "revenue", "budget").distinct())
     agg = (pairs
                 .groupBy("iso_3166_1")
                 .agg(F.count(F.lit(1)).alias("movies"),
@@ -192,9 +192,9 @@ def revenue_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 def genre_pair_cooccurrence_df(movies: DataFrame) -> DataFrame:
     """Pairs of genre names on the same current movie (a movie lists few genres)."""
     g = _genres_with(movies, ["revenue"], by_name_only=True)
-    a = g.select("movie_id", F.col("genre_name").alias("genre_a"), "revenue")
-    b = g.select("movie_id", F.col("genre_name").alias("genre_b"))
-    return (a.join(b, "movie_id").where(F.col("genre_a") < F.col("genre_b"))
+    a = g.select("movie_key", F.col("genre_name").alias("genre_a"), "revenue")
+    b = g.select("movie_key", F.col("genre_name").alias("genre_b"))
+    return (a.join(b, "movie_key").where(F.col("genre_a") < F.col("genre_b"))
              .groupBy("genre_a", "genre_b")
              .agg(F.count(F.lit(1)).alias("movies"), F.avg("revenue").alias("mean_revenue")))
 
@@ -474,7 +474,7 @@ def person_career_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _movie_keywords_by_year(movies: DataFrame) -> DataFrame:
     k = (current_child_with_facts(movies, "keywords", ["release_date"])
          .where(F.col("name").isNotNull() & F.col("release_date").isNotNull()))
-    return k.select("movie_id", F.col("name").alias("keyword"),
+    return k.select("movie_key", F.col("name").alias("keyword"),
                     release_year("release_date").alias("release_year")).distinct()
 
 

@@ -58,7 +58,7 @@ def approx_distinct_keywords_by_year(spark: SparkSession, tables_dir: str) -> Da
 def approx_revenue_quantiles_by_genre_df(movies: DataFrame) -> DataFrame:
     g = (current_child_with_facts(movies, "genres", ["revenue"])
          .where(F.col("name").isNotNull() & (F.col("revenue") > 0))
-         .select("movie_id", F.col("name").alias("genre_name"), "revenue").distinct())
+         .select("movie_key", F.col("name").alias("genre_name"), "revenue").distinct())
     q = F.percentile_approx("revenue", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return (g.groupBy("genre_name")
              .agg(F.count(F.lit(1)).alias("movies"), q.alias("q"))

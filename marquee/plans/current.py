@@ -69,12 +69,14 @@ def current_child_with_facts(movies: DataFrame, name: str, facts: Sequence[str],
 
     One newest-version reduction carries both the JSON column and the raw
     columns behind ``facts``, so the child rows and the movie facts need no
-    second reduction and no join.
+    second reduction and no join. Rows also carry ``movie_key``, the numeric
+    id the reduction is partitioned by: distinct, grouping and self-joins
+    keyed on it reuse that partitioning instead of shuffling again.
     """
     from marquee.plans.silver import typed_movie_columns
     spec = CHILD_TABLES[name]
     typed = typed_movie_columns()
     raw = [c for c in facts if c != "movie_id"]
     rows = current_movie_rows(movies, [spec.json_column, *raw])
-    keep = tuple(typed[c].alias(c) for c in raw)
+    keep = (F.col("id").alias("movie_key"), *[typed[c].alias(c) for c in raw])
     return build_child(spec, rows, tuple(extra_fields), keep=keep)
