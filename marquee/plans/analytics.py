@@ -40,8 +40,9 @@ def _fold(c):
 
 
 def _people(cast: DataFrame, id_name: str = "person_id") -> DataFrame:
+    """Distinct (movie, person) of a current cast, keyed by the partitioned movie id."""
     return (cast.where(F.col("id").isNotNull())
-                .select("movie_id", F.col("id").alias(id_name)).distinct())
+                .select("movie_key", "movie_id", F.col("id").alias(id_name)).distinct())
 
 
 # --- top grossing -----------------------------------------------------------
@@ -71,9 +72,9 @@ def top_grossing_per_actor_df(movies: DataFrame, credits: DataFrame) -> DataFram
     best movie (ties by movie_id) while counting films, with map-side partial
     aggregation for prolific people.
     """
-    people = _people(current_credits_child(credits, "cast"))
-    facts = current_movie_facts(movies, ["movie_id", "title", "revenue"])
-    joined = people.join(facts, "movie_id")
+    people = _people(current_credits_child(credits, "cast")).drop("movie_id")
+    facts = current_movie_facts(movies, ["movie_id", "title", "revenue"], key=True)
+    joined = people.join(facts, "movie_key")
     best = F.min(F.when(F.col("revenue").isNotNull(),
                         F.struct((-F.col("revenue")).alias("neg"), "movie_id", "title", "revenue")))
     agg = (joined.groupBy("person_id")
@@ -268,7 +269,7 @@ def weighted_rating_ranking(spark: SparkSession, tables_dir: str, n: int = 250)
 
 def _directors(crew: DataFrame) -> DataFrame:
     return (crew.where((F.col("job") == "Director") & F.col("id").isNotNull())
-                .select("movie_id", F.col("id").alias("director_id")).distinct())
+                .select("movie_key", F.col("id").alias("director_id")).distinct())
 
 
 def director_crew_overlap_df(credits: DataFrame) -> DataFrame:
@@ -279,9 +280,9 @@ def director_crew_overlap_df(credits: DataFrame) -> DataFrame:
     crew = current_credits_child(credits, "crew")
     directors = _directors(crew)
     members = (crew.where(F.col("id").isNotNull())
-                   .select("movie_id", F.col("id").alias("crew_id")).distinct())
+                   .select("movie_key", F.col("id").alias("crew_id")).distinct())
     films = directors.groupBy("director_id").agg(F.count(F.lit(1)).alias("director_films"))
-    together = (directors.join(members, "movie_id")
+    together = (directors.join(members, "movie_key")
                          .where(F.col("director_id") != F.col("crew_id"))
                          .groupBy("director_id", "crew_id")
                          .agg(F.count(F.lit(1)).alias("films_together")))
@@ -303,13 +304,13 @@ def director_actor_pairs_df(credits: DataFrame, min_movies: int = 2) -> DataFram
     crew = current_credits_child(credits, "crew")
     directors = _directors(crew)
     films = directors.groupBy("director_id").agg(F.count(F.lit(1)).alias("director_films"))
-    actors = _people(current_credits_child(credits, "cast"), "actor_id")
+    actors = _people(current_credits_child(credits, "cast"), "actor_id").drop("movie_id")
     busy_actors = (actors.groupBy("actor_id").agg(F.count(F.lit(1)).alias("n"))
                          .where(F.col("n") >= min_movies).select("actor_id"))
     busy_directors = films.where(F.col("director_films") >= min_movies)
     d = directors.join(busy_directors.select("director_id"), "director_id", "left_semi")
     a = actors.join(busy_actors, "actor_id", "left_semi")
-    pairs = (d.join(a, "movie_id")
+    pairs = (d.join(a, "movie_key")
               .where(F.col("director_id") != F.col("actor_id"))
               .groupBy("director_id", "actor_id")
               .agg(F.count(F.lit(1)).alias("movies_together"))
@@ -328,13 +329,13 @@ def costar_pairs_df(credits: DataFrame, min_movies: int = 2) -> DataFrame:
     A pair can only qualify if both people have that many movies, so people
     below the bar are removed before the self-join.
     """
-    people = _people(current_credits_child(credits, "cast"))
+    people = _people(current_credits_child(credits, "cast")).drop("movie_id")
     busy = (people.groupBy("person_id").agg(F.count(F.lit(1)).alias("n"))
                   .where(F.col("n") >= min_movies).select("person_id"))
     p = people.join(busy, "person_id", "left_semi")
-    a = p.select("movie_id", F.col("person_id").alias("person_a"))
-    b = p.select("movie_id", F.col("person_id").alias("person_b"))
-    return (a.join(b, "movie_id").where(F.col("person_a") < F.col("person_b"))
+    a = p.select("movie_key", F.col("person_id").alias("person_a"))
+    b = p.select("movie_key", F.col("person_id").alias("person_b"))
+    return (a.join(b, "movie_key").where(F.col("person_a") < F.col("person_b"))
              .groupBy("person_a", "person_b")
              .agg(F.count(F.lit(1)).alias("shared_movies"))
              .where(F.col("shared_movies") >= min_movies))

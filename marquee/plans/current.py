@@ -40,10 +40,15 @@ def current_movies(movies: DataFrame, json_columns: Sequence[str] = (),
     return rows.select(*movies_columns(), *extra)
 
 
-def current_movie_facts(movies: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Only the named typed silver columns, for current movies."""
+def current_movie_facts(movies: DataFrame, columns: Sequence[str], key: bool = False) -> DataFrame:
+    """Only the named typed silver columns, for current movies.
+
+    With ``key`` the rows also carry ``movie_key``, the numeric id the
+    reduction is partitioned by, for joins that can then skip a shuffle.
+    """
     raw = ["id", *[c for c in columns if c != "movie_id"]]
-    return current_movie_rows(movies, raw).select(*movies_columns(set(columns)))
+    keys = [F.col("id").alias("movie_key")] if key else []
+    return current_movie_rows(movies, raw).select(*keys, *movies_columns(set(columns)))
 
 
 def current_child(movies: DataFrame, name: str, extra_fields: Sequence[str] = (),
@@ -55,11 +60,16 @@ def current_child(movies: DataFrame, name: str, extra_fields: Sequence[str] = ()
 
 
 def current_credits_child(credits: DataFrame, name: str, extra_fields: Sequence[str] = ()) -> DataFrame:
-    """Cast or crew flattened from each movie's current credits row."""
+    """Cast or crew flattened from each movie's current credits row.
+
+    Rows carry ``movie_key``, the numeric movie id the reduction is
+    partitioned by, so distinct (movie, person) sets and joins on it need no
+    further shuffle.
+    """
     spec = CHILD_TABLES[name]
     cols = [spec.json_column] + (["title"] if spec.keep_title else [])
     rows = current_credit_rows(credits, cols)
-    return build_child(spec, rows, tuple(extra_fields))
+    return build_child(spec, rows, tuple(extra_fields), keep=(F.col("movie_id").alias("movie_key"),))
 
 
 def current_child_with_facts(movies: DataFrame, name: str, facts: Sequence[str],

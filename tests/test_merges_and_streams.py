@@ -42,7 +42,7 @@ def test_upsert_cast_replaces_whole_casts(spark, scratch, small_dir):
     for p in reversed(_by_days(credits, "2024-05-01", "2024-07-01")):
         jobs.merge_current_credits(spark, p, root)
     from marquee.plans.current import current_credits_child
-    expected = current_credits_child(credits, "cast").collect()
+    expected = current_credits_child(credits, "cast").drop("movie_key").collect()
     got = storage.read_published(spark, root, "cast").collect()
     assert as_set(got) == as_set(expected)
 
