@@ -171,3 +171,22 @@ SELECT movie_id, title, budget, homepage, original_language, original_title, ove
        release_date, revenue, runtime, status, tagline, vote_average, vote_count, extracted_at
 FROM ranked WHERE rn = 1
 """
+
+# Flattening keeps a row for every credits delivery, so each flattened table
+# holds exactly the distinct movie ids of the credits feed (NULL as one value).
+MOVIES_SURVIVING_FLATTEN_SQL = """
+SELECT t.table_name,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT CAST(movie_id AS VARCHAR) FROM bronze_credits)) AS distinct_movies
+FROM (VALUES ('cast'), ('crew')) AS t(table_name)
+"""
+
+# Titles shared by several current movies after folding case and spacing.
+SHARED_TITLES_SQL = _CURRENT_MOVIES + """
+, keyed AS (
+  SELECT movie_id, release_date, trim(regexp_replace(lower(title), '\\s+', ' ', 'g')) AS title_key
+  FROM current WHERE title IS NOT NULL
+)
+SELECT title_key, COUNT(DISTINCT movie_id) AS movies, min(release_date) AS first_release,
+       max(release_date) AS last_release
+FROM keyed GROUP BY title_key HAVING COUNT(DISTINCT movie_id) >= 2
+"""
