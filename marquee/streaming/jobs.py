@@ -28,6 +28,7 @@ from marquee.plans.silver import CHILD_TABLES, TABLE_NAMES, build_child, build_m
 from marquee.sources import bronze
 from marquee.sources.storage import table_counts
 from marquee.streaming.batches import batch_outputs, run_batch, state_table
+from marquee.streaming.retractions import retract_and_add
 
 FILES_PER_BATCH = 16
 
@@ -254,39 +255,64 @@ GENRE_OUT = T.StructType([
     T.StructField("mean_revenue", T.DoubleType()),
 ])
 
+GENRE_EVENTS = T.StructType([
+    T.StructField("genre_id", T.IntegerType()),
+    T.StructField("genre_name", T.StringType()),
+    T.StructField("movies", T.LongType()),
+    T.StructField("revenue", T.DoubleType()),
+    T.StructField("revenue_n", T.LongType()),
+])
+
+VERSION_STATE = T.StructType([
+    T.StructField("extracted_at", T.TimestampType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("revenue", T.DoubleType()),
+    T.StructField("genres", T.StringType()),
+])
+
+
+def _genre_versions(batch: DataFrame) -> DataFrame:
+    """One row per delivery: id, version order, revenue and its distinct
+    (genre id, name) pairs as JSON, read as silver genres reads them."""
+    from marquee.functions.json import ID_NAME_ELEMENT, parse_json_array
+    parsed = parse_json_array("genres", ID_NAME_ELEMENT)
+    pairs = F.array_sort(F.array_distinct(F.filter(
+        F.transform(parsed, lambda e: F.struct(F.coalesce(e.getField("id"), F.lit(-9999)).alias("id"),
+                                               e.getField("name").alias("name"))),
+        lambda x: x.getField("name").isNotNull())))
+    return (batch.where(F.col("id").isNotNull())
+                 .select("id", "extracted_at", "source_file",
+                         F.col("revenue").cast("double").alias("revenue"),
+                         F.to_json(F.coalesce(pairs, F.array())).alias("genres")))
+
 
 def stream_revenue_by_genre(spark: SparkSession, movies_path: str, state_root: str,
                             checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Revenue by genre that always reflects only each movie's current version.
 
-    State holds the current (id, genres, revenue) per movie; a newer version
-    replaces the old one, which retracts the old genres' contribution. Per
-    genre, sums and counts are recomputed from the current state.
+    Spark's state store keeps the newest version of every movie. When a newer
+    version arrives, the job emits retractions of the old version's genre
+    contributions and additions of the new one's; the events go to a file
+    sink exactly once, and totals are sums of events. A later-arriving older
+    version changes nothing.
     """
-    cols = ["id", "revenue", "genres", "extracted_at", "source_file"]
-
-    def step(prev, batch):
-        rows = batch.where(F.col("id").isNotNull()).select(*cols)
-        if prev["current"] is not None:
-            rows = prev["current"].unionByName(rows)
-        current = latest_per_key(rows, "id", cols)
-        genres = (build_child(CHILD_TABLES["genres"], current, keep=(F.col("revenue"),))
-                  .where(F.col("name").isNotNull())
-                  .select("movie_id", F.col("id").alias("genre_id"),
-                          F.col("name").alias("genre_name"), "revenue").distinct())
-        result = (genres.groupBy("genre_id", "genre_name")
-                        .agg(F.count(F.lit(1)).alias("movies"),
-                             F.sum(F.col("revenue").cast("double")).alias("total_revenue"),
-                             F.avg(F.col("revenue").cast("double")).alias("mean_revenue")))
-        return {"current": current, "result": result}, None
-
-    def each(batch, batch_id):
-        run_batch(spark, state_root, batch_id, batch, step, ("current",))
-
-    _run(file_stream(spark, movies_path, bronze.MOVIES_SCHEMA, files_per_batch)
-         .writeStream.foreachBatch(each), checkpoint)
-    out = state_table(spark, state_root, "result")
-    return out if out is not None else spark.createDataFrame([], GENRE_OUT)
+    versions = _genre_versions(file_stream(spark, movies_path, bronze.MOVIES_SCHEMA, files_per_batch))
+    events = versions.groupBy("id").applyInPandasWithState(
+        retract_and_add, GENRE_EVENTS, VERSION_STATE, "append", "NoTimeout")
+    _run(events.writeStream.format("parquet").outputMode("append")
+         .option("path", f"{state_root}/events"), checkpoint)
+    return genre_totals(spark.read.schema(GENRE_EVENTS).parquet(f"{state_root}/events"))
+
+
+def genre_totals(events: DataFrame) -> DataFrame:
+    agg = (events.groupBy("genre_id", "genre_name")
+                 .agg(F.sum("movies").alias("movies"), F.sum("revenue").alias("revenue"),
+                      F.sum("revenue_n").alias("revenue_n"))
+                 .where(F.col("movies") > 0))
+    return agg.select("genre_id", "genre_name", F.col("movies").cast("bigint"),
+                      F.when(F.col("revenue_n") > 0, F.col("revenue")).alias("total_revenue"),
+                      F.when(F.col("revenue_n") > 0, F.col("revenue") / F.col("revenue_n"))
+                       .alias("mean_revenue"))
 
 
 # --- CSV drops as a stream ------------------------------------------------------------------

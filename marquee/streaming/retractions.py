@@ -1,0 +1,47 @@
+"""Per-movie state function for genre revenue with retractions.
+
+It runs in Python workers under ``applyInPandasWithState`` and is shipped
+by value, so executors need not have this package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+EVENT_COLUMNS = ["genre_id", "genre_name", "movies", "revenue", "revenue_n"]
+
+
+def retract_and_add(key, batches, state):
+    """Keep each movie's newest version in state; when it changes, emit the
+    old version's genre contributions negated and the new version's."""
+    import json
+
+    import pandas as pd
+
+    def order(v):
+        return (v[0], v[1], -1.0 if v[2] is None else v[2], v[3])
+
+    current = state.get if state.exists else None
+    best = current
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            revenue = None if pd.isna(row.revenue) else float(row.revenue)
+            v = (pd.Timestamp(row.extracted_at).to_pydatetime(), row.source_file, revenue, row.genres)
+            if best is None or order(v) > order(best):
+                best = v
+    if best is None or (current is not None and order(best) == order(current)):
+        return
+    out = []
+    for version, sign in ((current, -1), (best, 1)):
+        if version is None:
+            continue
+        revenue = version[2]
+        for g in json.loads(version[3]):
+            out.append((g["id"], g["name"], sign, 0.0 if revenue is None else sign * revenue,
+                        0 if revenue is None else sign))
+    state.update(best)
+    yield pd.DataFrame(out, columns=EVENT_COLUMNS)
