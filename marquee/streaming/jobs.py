@@ -21,13 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.operators.versions import latest_per_key
 from marquee.plans import quality
-from marquee.plans.jobs import land_drops, landed_table
-from marquee.plans.silver import CHILD_TABLES, TABLE_NAMES, build_child, build_movies, typed_movie_columns
+from marquee.plans.jobs import land_drops, landed_table, merge_current_movies, stored_current_movies
+from marquee.plans.silver import CHILD_TABLES, TABLE_NAMES, build_child, build_movies
 from marquee.sources import bronze
 from marquee.sources.storage import table_counts
-from marquee.streaming.batches import batch_outputs, run_batch, state_table
+from marquee.streaming.batches import batch_outputs, run_batch
 from marquee.streaming.retractions import retract_and_add
 
 FILES_PER_BATCH = 16
@@ -83,29 +82,21 @@ def stream_bronze_to_silver(spark: SparkSession, movies_path: str, credits_path:
 
 # --- current movies ------------------------------------------------------------------
 
-def _typed(batch: DataFrame) -> DataFrame:
-    cols = typed_movie_columns()
-    return (batch.where(F.col("id").isNotNull())
-                 .select(*[c.alias(n) for n, c in cols.items()], "extracted_at", "source_file"))
-
-
 def stream_current_movies(spark: SparkSession, movies_path: str, state_root: str,
                           checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Keep the newest version per movie_id as files stream in, in any order."""
-    names = list(typed_movie_columns().keys())
-
-    def step(prev, batch):
-        rows = _typed(batch)
-        if prev["current"] is not None:
-            rows = prev["current"].unionByName(rows)
-        return {"current": latest_per_key(rows, "movie_id", [*names, "extracted_at", "source_file"])}, None
+    """Keep the newest version per movie_id as files stream in, in any order.
 
+    Each micro-batch is merged into the stored, bucketed current table; the
+    merge keeps the newest version per movie and is idempotent, so a batch
+    replayed after a restart changes nothing, and only buckets holding
+    arriving movies are rewritten.
+    """
     def each(batch, batch_id):
-        run_batch(spark, state_root, batch_id, batch, step, ("current",))
+        merge_current_movies(spark, batch, state_root)
 
     _run(file_stream(spark, movies_path, bronze.MOVIES_SCHEMA, files_per_batch)
          .writeStream.foreachBatch(each), checkpoint)
-    return state_table(spark, state_root, "current").select(*names, "extracted_at")
+    return stored_current_movies(spark, state_root)
 
 
 # --- repeats ---------------------------------------------------------------------------

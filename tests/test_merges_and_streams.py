@@ -43,7 +43,7 @@ def test_upsert_cast_replaces_whole_casts(spark, scratch, small_dir):
         jobs.merge_current_credits(spark, p, root)
     from marquee.plans.current import current_credits_child
     expected = current_credits_child(credits, "cast").drop("movie_key").collect()
-    got = storage.read_published(spark, root, "cast").collect()
+    got = jobs.stored_cast(spark, root).collect()
     assert as_set(got) == as_set(expected)
 
 
