@@ -81,15 +81,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def table_overwrite(df: DataFrame, uri: str, fmt: str = "parquet",
                     max_records_per_file: int | None = None) -> None:
-    """Replace a table's whole contents at ``uri``.
+    """Replace a table's whole contents at ``uri``, as readers see it.
 
-    With Parquet a failed overwrite can leave the table partly written; use
-    ``publish_atomic`` where readers must never see that.
+    The rows are written as a new generation under ``uri`` and a manifest
+    switches readers to it (read with ``read_published(spark, uri, "data")``).
+    Nothing is deleted: earlier generations stay until their owner removes
+    them, and a failed write leaves the previous contents visible.
     """
-    writer = df.write.mode("overwrite").format(fmt)
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.save(uri)
+    publish_atomic(df.sparkSession, {"data": df}, uri, fmt, max_records_per_file=max_records_per_file)
 
 
 def table_append(df: DataFrame, uri: str, fmt: str = "parquet",
@@ -100,14 +99,10 @@ def table_append(df: DataFrame, uri: str, fmt: str = "parquet",
     writer.save(uri)
 
 
-def publish_tables(tables: Mapping[str, DataFrame], root: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write each named table to ``<root>/<name>``, one after another."""
-    out = {}
-    for name, df in tables.items():
-        uri = f"{root.rstrip('/')}/{name}"
-        table_overwrite(df, uri, fmt)
-        out[name] = uri
-    return out
+def publish_tables(tables: Mapping[str, DataFrame], root: str, fmt: str = "parquet") -> dict:
+    """Write a name-to-DataFrame mapping under ``root`` and publish all of it
+    at once; returns the manifest."""
+    return publish_atomic(tables[next(iter(tables))].sparkSession, tables, root, fmt)
 
 
 # --- atomic publications -------------------------------------------------
@@ -138,7 +133,7 @@ def current_publication(spark: SparkSession, root: str) -> dict | None:
 
 def publish_atomic(spark: SparkSession, tables: Mapping[str, DataFrame], root: str,
                    fmt: str = "parquet", extra: Mapping | None = None,
-                   extra_from_paths=None) -> dict:
+                   extra_from_paths=None, max_records_per_file: int | None = None) -> dict:
     """Write all tables into a new generation, then make it visible at once."""
     root = root.rstrip("/")
     nums = _manifest_numbers(spark, root)
@@ -150,7 +145,10 @@ def publish_atomic(spark: SparkSession, tables: Mapping[str, DataFrame], root: s
             paths[name] = df
             continue
         uri = f"{root}/{generation}/{name}"
-        df.write.mode("errorifexists").format(fmt).save(uri)
+        writer = df.write.mode("errorifexists").format(fmt)
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", max_records_per_file)
+        writer.save(uri)
         paths[name] = uri
     manifest = {"number": number, "generation": generation, "format": fmt,
                 "tables": paths, **(dict(extra) if extra else {})}

@@ -81,7 +81,10 @@ def test_bronze_to_silver_rerun_is_identical(spark, scratch, small_dir):
     credits = bronze.bronze_credits(spark, small_dir)
     root = f"{scratch}/silver"
     first = sorted(jobs.bronze_to_silver_job(spark, movies, credits, root).collect())
-    cast1 = as_set(spark.read.parquet(f"{root}/cast").collect())
+    cast1 = as_set(storage.read_published(spark, root, "cast").collect())
     second = sorted(jobs.bronze_to_silver_job(spark, movies, credits, root).collect())
     assert first == second
-    assert as_set(spark.read.parquet(f"{root}/cast").collect()) == cast1
+    # the previous generation is still on disk: replacing never deletes
+    gens = [n for n in storage.list_names(spark, root) if n.startswith("gen-")]
+    assert len(gens) == 2
+    assert as_set(storage.read_published(spark, root, "cast").collect()) == cast1
