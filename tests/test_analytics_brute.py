@@ -302,3 +302,89 @@ def test_unknown_codes(spark, world):
     got = _rows(quality.unknown_codes(spark, world["dir"]))
     assert set(got["kind"]) <= {"language", "country"}
     assert (got["movies"] >= 1).all()
+
+
+def test_company_components(spark, world):
+    from collections import defaultdict
+    from marquee.plans import graphs
+    comp = world["companies"]
+    comp = comp[comp["id"] != -9999][["id", "movie_id"]].drop_duplicates()
+    parent = {c: c for c in comp["id"]}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for _, grp in comp.groupby("movie_id"):
+        ids = sorted(grp["id"])
+        for other in ids[1:]:
+            a, b = find(ids[0]), find(other)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    members = defaultdict(set)
+    for c in parent:
+        members[find(c)].add(c)
+    movies = defaultdict(set)
+    for c, m in zip(comp["id"], comp["movie_id"]):
+        movies[find(c)].add(m)
+    exp = pd.DataFrame([(c, min(members[find(c)]), len(members[find(c)]), len(movies[find(c)]))
+                        for c in parent],
+                       columns=["company_id", "component_id", "component_size", "movies"])
+    got = _rows(graphs.company_coproduction_components(spark, world["dir"]))
+    _same(got, exp, ["company_id"])
+
+
+def test_person_name_variants(spark, world):
+    from marquee.plans.silver import CHILD_TABLES, build_child
+    credits = bronze.bronze_credits(spark, world["dir"])
+    parts = []
+    for name in ("cast", "crew"):
+        t = build_child(CHILD_TABLES[name], credits).select("id", "name").toPandas()
+        parts.append(t[t["id"].notna() & t["name"].notna()])
+    e = pd.concat(parts)
+    rows = []
+    for pid, grp in e.groupby("id"):
+        spellings = grp["name"].nunique()
+        if spellings >= 2:
+            folded = grp["name"].str.strip().str.lower().nunique()
+            rows.append((int(pid), spellings, folded, len(grp)))
+    exp = pd.DataFrame(rows, columns=["person_id", "spellings", "folded_spellings", "credits"])
+    _same(_rows(quality.person_name_variants(spark, world["dir"])), exp, ["person_id"])
+
+
+def test_unknown_codes_exact(spark, world):
+    import json as _json
+    from marquee.functions.json import LANGUAGE_ELEMENT, COUNTRY_ELEMENT, parse_json_array
+    from pyspark.sql import functions as F
+    movies = bronze.bronze_movies(spark, world["dir"])
+    flat = movies.select(
+        "id", "original_language",
+        F.to_json(parse_json_array("spoken_languages", LANGUAGE_ELEMENT)).alias("langs"),
+        F.to_json(parse_json_array("production_countries", COUNTRY_ELEMENT)).alias("countries")).toPandas()
+    langs = set(bronze.language_codes(spark, world["dir"]).toPandas()["iso_639_1"])
+    countries = set(bronze.country_codes(spark, world["dir"]).toPandas()["iso_3166_1"])
+    used = defaultdict_set()
+    for r in flat.itertuples(index=False):
+        codes = set()
+        if r.original_language is not None:
+            codes.add(("language", r.original_language))
+        for el in (_json.loads(r.langs) if r.langs else []) or []:
+            if el and el.get("iso_639_1") is not None:
+                codes.add(("language", el["iso_639_1"]))
+        for el in (_json.loads(r.countries) if r.countries else []) or []:
+            if el and el.get("iso_3166_1") is not None:
+                codes.add(("country", el["iso_3166_1"]))
+        for kind, code in codes:
+            known = langs if kind == "language" else countries
+            if code not in known:
+                used[(kind, code)].add(None if pd.isna(r.id) else int(r.id))
+    exp = pd.DataFrame([(k, c, len({i for i in ids if i is not None})) for (k, c), ids in used.items()],
+                       columns=["kind", "code", "movies"])
+    _same(_rows(quality.unknown_codes(spark, world["dir"])), exp, ["kind", "code"])
+
+
+def defaultdict_set():
+    from collections import defaultdict
+    return defaultdict(set)
