@@ -242,19 +242,24 @@ def rolling_release_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weighted_rating_ranking_df(movies: DataFrame, n: int = 250) -> DataFrame:
     """Top ``n`` current movies by the vote-count-weighted rating.
 
-    C and m come from one global aggregate (a single row); m is the exact
-    0.9 discrete percentile of vote counts.
+    C and m come from one global aggregate, read as two numbers; m is the
+    exact 0.9 discrete percentile of vote counts.
     """
     facts = current_movie_facts(movies, ["movie_id", "title", "vote_count", "vote_average"])
     voted = facts.where(F.col("vote_count") > 0)
     stats = voted.agg(F.avg(F.col("vote_average").cast("double")).alias("C"),
-                      F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY vote_count)").alias("m"))
+                      F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY vote_count)").alias("m")
+                      ).first()
+    if stats is None or stats["m"] is None:
+        return facts.limit(0).select(F.lit(None).cast("int").alias("rank"), "movie_id", "title",
+                                     "vote_count", "vote_average",
+                                     F.lit(None).cast("double").alias("score"))
     v = F.col("vote_count").cast("double")
-    m = F.col("m").cast("double")
+    m = F.lit(float(stats["m"]))
+    c = F.lit(float(stats["C"]))
     r = F.col("vote_average").cast("double")
-    scored = (voted.crossJoin(F.broadcast(stats))
-                   .where(F.col("vote_count") >= F.col("m"))
-                   .withColumn("score", v / (v + m) * r + m / (v + m) * F.col("C")))
+    scored = (voted.where(F.col("vote_count") >= F.lit(int(stats["m"])))
+                   .withColumn("score", v / (v + m) * r + m / (v + m) * c))
     top = scored.orderBy(F.desc("score"), F.asc("movie_id")).limit(n)
     w = Window.orderBy(F.desc("score"), F.asc("movie_id"))
     return top.select(F.row_number().over(w).alias("rank"), "movie_id", "title",

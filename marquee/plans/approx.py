@@ -105,9 +105,8 @@ def keyword_heavy_hitters_df(movies: DataFrame, support: float = 0.001) -> DataF
     k = build_child(CHILD_TABLES["keywords"], movies).where(F.col("name").isNotNull())
     counts = (k.groupBy(F.col("name").alias("keyword"))
                .agg(F.count(F.lit(1)).alias("approx_count")).checkpoint())
-    total = counts.agg(F.sum("approx_count").alias("n"))
-    return (counts.crossJoin(F.broadcast(total))
-                  .where(F.col("approx_count") >= F.lit(support) * F.col("n"))
+    total = counts.agg(F.sum("approx_count")).first()[0] or 0
+    return (counts.where(F.col("approx_count") >= F.lit(support * total))
                   .select("keyword", "approx_count"))
 
 

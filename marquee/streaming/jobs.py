@@ -163,9 +163,9 @@ def stream_daily_arrivals(spark: SparkSession, movies_path: str, state_root: str
         carried = prev["watermark"]
         w = Window.orderBy("_day", "source_file").rowsBetween(Window.unboundedPreceding, -1)
         before = per_file.withColumn("prior", F.max("fmax").over(w))
-        if carried is not None:
-            before = (before.crossJoin(F.broadcast(carried.select(F.col("max_seen").alias("carried"))))
-                            .withColumn("prior", F.greatest("prior", "carried")).drop("carried"))
+        seen = carried.first()["max_seen"] if carried is not None else None
+        if seen is not None:
+            before = before.withColumn("prior", F.greatest("prior", F.lit(seen)))
         marked = (rows.join(F.broadcast(before.select("_day", "source_file", "prior")),
                             ["_day", "source_file"], "left")
                       .withColumn("is_late", F.coalesce(
