@@ -166,6 +166,7 @@ def stream_daily_arrivals(spark: SparkSession, movies_path: str, state_root: str
         seen = carried.first()["max_seen"] if carried is not None else None
         if seen is not None:
             before = before.withColumn("prior", F.greatest("prior", F.lit(seen)))
+        # one row per source file of this micro-batch, bounded by maxFilesPerTrigger
         marked = (rows.join(F.broadcast(before.select("_day", "source_file", "prior")),
                             ["_day", "source_file"], "left")
                       .withColumn("is_late", F.coalesce(
