@@ -540,3 +540,33 @@ def title_search_df(movies: DataFrame, query: str) -> DataFrame:
 
 def title_search(spark: SparkSession, tables_dir: str, query: str = DEFAULT_TITLE_QUERY) -> DataFrame:
     return title_search_df(bronze.bronze_movies(spark, tables_dir), query)
+
+
+def revenue_by_director_df(movies: DataFrame, credits: DataFrame) -> DataFrame:
+    """Per director (crew job exactly 'Director', by person id): distinct
+    current movies directed, how many of them have a current movie row, and
+    total and mean revenue over those (NULL revenue ignored), with the name
+    on most of the director's credits (ties: smallest name)."""
+    crew = current_credits_child(credits, "crew").where(
+        (F.col("job") == "Director") & F.col("id").isNotNull())
+    directed = crew.select("movie_key", F.col("id").alias("director_id")).distinct()
+    names = (crew.where(F.col("name").isNotNull())
+                 .groupBy(F.col("id").alias("director_id"), "name").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("director_id")
+                 .agg(F.min(F.struct((-F.col("n")).alias("neg"), "name")).alias("b"))
+                 .select("director_id", F.col("b.name").alias("director_name")))
+    facts = current_movie_facts(movies, ["movie_id", "revenue"], key=True)
+    joined = directed.join(facts, "movie_key", "left")
+    agg = (joined.groupBy("director_id")
+                 .agg(F.count(F.lit(1)).alias("movies"),
+                      F.count("movie_id").alias("movies_with_facts"),
+                      F.sum("revenue").alias("total_revenue"),
+                      F.avg("revenue").alias("mean_revenue")))
+    return agg.join(names, "director_id", "left").select(
+        "director_id", "director_name", "movies", "movies_with_facts", "total_revenue",
+        "mean_revenue")
+
+
+def revenue_by_director(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue_by_director_df(bronze.bronze_movies(spark, tables_dir),
+                                  bronze.bronze_credits(spark, tables_dir))

@@ -388,3 +388,21 @@ def test_unknown_codes_exact(spark, world):
 def defaultdict_set():
     from collections import defaultdict
     return defaultdict(set)
+
+
+def test_revenue_by_director(spark, world):
+    crew = world["crew"]
+    d = crew[(crew["job"] == "Director") & crew["id"].notna()]
+    directed = d[["movie_id", "id"]].drop_duplicates()
+    j = directed.merge(world["movies"][["movie_id", "revenue"]].assign(has=1), on="movie_id", how="left")
+    rows = []
+    for pid, grp in j.groupby("id"):
+        names = d[d["id"] == pid]["name"].dropna()
+        counts = names.value_counts()
+        name = sorted(counts[counts == counts.max()].index)[0] if len(counts) else None
+        rev = grp["revenue"].dropna()
+        rows.append((int(pid), name, len(grp), int(grp["has"].fillna(0).sum()),
+                     float(rev.sum()) if len(rev) else None, float(rev.mean()) if len(rev) else None))
+    exp = pd.DataFrame(rows, columns=["director_id", "director_name", "movies", "movies_with_facts",
+                                      "total_revenue", "mean_revenue"])
+    _same(_rows(analytics.revenue_by_director(spark, world["dir"])), exp, ["director_id"])
