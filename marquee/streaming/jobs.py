@@ -113,32 +113,35 @@ def stream_drop_repeats(spark: SparkSession, credits_path: str, state_root: str,
                         checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Pass each distinct credits record on once, with its earliest-landed copy.
 
-    State is the set of digests of records already passed on; it grows by one
-    folder per batch and is never rewritten.
+    A streaming aggregation keyed by the record's digest keeps, in Spark's
+    state store, the least (landing day, source_file) copy of each record; in
+    update mode a key is emitted only when that copy changes, which for
+    files arriving in landing order is once, when the record is first seen.
+    Per micro-batch the work is proportional to the batch. Emitted rows are
+    appended with the batch's commit; the final read keeps each record's
+    least copy, so the result is exact even if files arrive out of order.
     """
-    def step(prev, batch):
-        ordered = _landing_order(batch).withColumn("_key", _digest(REPEAT_KEY))
-        first = (ordered.groupBy("_key")
-                        .agg(F.min(F.struct("_day", "source_file", *REPEAT_KEY)).alias("r"))
-                        .select("_key", *[F.col(f"r.{c}").alias(c) for c in REPEAT_KEY],
-                                F.col("r.source_file").alias("source_file")))
-        seen_paths = prev["seen"]
-        if seen_paths is not None:
-            first = first.join(seen_paths, "_key", "left_anti")
-        return {}, first
+    keyed = (_landing_order(file_stream(spark, credits_path, bronze.CREDITS_SCHEMA, files_per_batch))
+             .withColumn("_key", _digest(REPEAT_KEY)))
+    firsts = keyed.groupBy("_key").agg(
+        F.min(F.struct("_day", "source_file", *REPEAT_KEY)).alias("r"))
 
     def each(batch, batch_id):
-        def with_seen(prev, b):
-            outputs = batch_outputs(spark, state_root, OUT_WITH_KEY)
-            return step({"seen": outputs.select("_key")}, b)
-        run_batch(spark, state_root, batch_id, batch, with_seen, ())
+        rows = batch.select("_key", F.col("r._day").alias("_day"),
+                            *[F.col(f"r.{c}").alias(c) for c in REPEAT_KEY],
+                            F.col("r.source_file").alias("source_file"))
+        run_batch(spark, state_root, batch_id, rows, lambda prev, b: ({}, b), ())
 
-    _run(file_stream(spark, credits_path, bronze.CREDITS_SCHEMA, files_per_batch)
-         .writeStream.foreachBatch(each), checkpoint)
-    return batch_outputs(spark, state_root, OUT_WITH_KEY).select(*CREDITS_OUT.fieldNames())
+    _run(firsts.writeStream.outputMode("update").foreachBatch(each), checkpoint)
+    emitted = batch_outputs(spark, state_root, OUT_WITH_KEY)
+    least = emitted.groupBy("_key").agg(
+        F.min(F.struct("_day", "source_file", *REPEAT_KEY)).alias("r"))
+    return least.select(*[F.col(f"r.{c}").alias(c) for c in REPEAT_KEY],
+                        F.col("r.source_file").alias("source_file"))
 
 
-OUT_WITH_KEY = T.StructType([T.StructField("_key", T.StringType()), *CREDITS_OUT.fields])
+OUT_WITH_KEY = T.StructType([T.StructField("_key", T.StringType()),
+                             T.StructField("_day", T.DateType()), *CREDITS_OUT.fields])
 
 
 # --- arrivals per day with a lateness allowance ----------------------------------------------
