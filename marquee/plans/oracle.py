@@ -190,3 +190,50 @@ SELECT title_key, COUNT(DISTINCT movie_id) AS movies, min(release_date) AS first
        max(release_date) AS last_release
 FROM keyed GROUP BY title_key HAVING COUNT(DISTINCT movie_id) >= 2
 """
+
+# Movie versions that land after an earlier-landed file (by landing day, then
+# file name) held a strictly newer version of the same movie.
+LATE_ROW_REPORT_SQL = """
+WITH rows AS (
+  SELECT id, source_file, CAST(extracted_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS extracted_at,
+         coalesce(TRY_CAST(regexp_extract(source_file, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE),
+                  DATE '9999-12-31') AS day
+  FROM bronze_movies WHERE id IS NOT NULL
+), files AS (
+  SELECT id, day, source_file, max(extracted_at) AS fmax FROM rows GROUP BY ALL
+), prior AS (
+  SELECT id, day, source_file,
+         max(fmax) OVER (PARTITION BY id ORDER BY day, source_file
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_seen
+  FROM files
+)
+SELECT r.id AS movie_id, r.source_file, r.extracted_at, p.newest_seen
+FROM rows r JOIN prior p USING (id, day, source_file)
+WHERE r.extracted_at < p.newest_seen
+"""
+
+# Movie rows per UTC extraction day, with rows more than 10 days older than
+# the newest row of all earlier-landed files counted apart as too late.
+DAILY_ARRIVALS_SQL = """
+WITH rows AS (
+  SELECT id, source_file, CAST(extracted_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS extracted_at,
+         coalesce(TRY_CAST(regexp_extract(source_file, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE),
+                  DATE '9999-12-31') AS day
+  FROM bronze_movies
+), files AS (
+  SELECT day, source_file, max(extracted_at) AS fmax FROM rows GROUP BY ALL
+), prior AS (
+  SELECT day, source_file,
+         max(fmax) OVER (ORDER BY day, source_file
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM files
+), marked AS (
+  SELECT r.*, coalesce(r.extracted_at < p.seen - INTERVAL 10 DAY, false) AS too_late
+  FROM rows r JOIN prior p USING (day, source_file)
+)
+SELECT CAST(extracted_at AS DATE) AS arrival_day,
+       count(*) FILTER (WHERE NOT too_late) AS row_count,
+       count(DISTINCT id) FILTER (WHERE NOT too_late) AS movies,
+       count(*) FILTER (WHERE too_late) AS late_dropped
+FROM marked GROUP BY ALL
+"""

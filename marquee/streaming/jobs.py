@@ -28,6 +28,7 @@ from marquee.sources import bronze
 from marquee.sources.storage import table_counts
 from marquee.streaming.batches import batch_outputs, run_batch
 from marquee.streaming.retractions import retract_and_add
+from marquee.streaming.superseded import flag_superseded
 
 FILES_PER_BATCH = 16
 
@@ -211,33 +212,26 @@ LATE_ROWS_OUT = T.StructType([
 
 def stream_late_row_report(spark: SparkSession, movies_path: str, state_root: str,
                            checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Rows that arrive after an earlier-landed file held a newer version."""
-    def step(prev, batch):
-        rows = _landing_order(batch).where(F.col("id").isNotNull())
-        per_file = (rows.groupBy("id", "_day", "source_file")
-                        .agg(F.max("extracted_at").alias("fmax")))
-        w = (Window.partitionBy("id").orderBy("_day", "source_file")
-                   .rowsBetween(Window.unboundedPreceding, -1))
-        earlier = per_file.withColumn("prior", F.max("fmax").over(w))
-        if prev["newest"] is not None:
-            earlier = (earlier.join(prev["newest"], "id", "left")
-                              .withColumn("prior", F.greatest("prior", "newest")))
-        flagged = (rows.join(earlier.select("id", "_day", "source_file", "prior"),
-                             ["id", "_day", "source_file"])
-                       .where(F.col("extracted_at") < F.col("prior"))
-                       .select(F.col("id").alias("movie_id"), "source_file", "extracted_at",
-                               F.col("prior").alias("newest_seen")))
-        newest = rows.select("id", F.col("extracted_at").alias("newest"))
-        if prev["newest"] is not None:
-            newest = newest.unionByName(prev["newest"])
-        return {"newest": newest.groupBy("id").agg(F.max("newest").alias("newest"))}, flagged
-
-    def each(batch, batch_id):
-        run_batch(spark, state_root, batch_id, batch, step, ("newest",))
+    """Rows that arrive after an earlier-landed file held a newer version.
 
-    _run(file_stream(spark, movies_path, bronze.MOVIES_SCHEMA, files_per_batch)
-         .writeStream.foreachBatch(each), checkpoint)
-    return batch_outputs(spark, state_root, LATE_ROWS_OUT)
+    Spark's state store keeps, per movie id, the greatest extracted_at of the
+    files processed so far; each micro-batch hands only (id, landing day,
+    source_file, extracted_at) of its rows to the per-movie step, and flagged
+    rows go to an exactly-once file sink.
+    """
+    rows = (file_stream(spark, movies_path, bronze.MOVIES_SCHEMA, files_per_batch)
+            .where(F.col("id").isNotNull())
+            .select("id", F.coalesce(quality.landing_day(F.col("source_file")),
+                                     F.lit("9999-12-31").cast("date")).alias("day"),
+                    "source_file", "extracted_at"))
+    flagged = rows.groupBy("id").applyInPandasWithState(
+        flag_superseded, LATE_ROWS_OUT, NEWEST_STATE, "append", "NoTimeout")
+    _run(flagged.writeStream.format("parquet").outputMode("append")
+         .option("path", f"{state_root}/flagged"), checkpoint)
+    return spark.read.schema(LATE_ROWS_OUT).parquet(f"{state_root}/flagged")
+
+
+NEWEST_STATE = T.StructType([T.StructField("newest", T.TimestampType())])
 
 
 # --- revenue by genre with retractions ------------------------------------------------
