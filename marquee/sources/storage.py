@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,17 +140,23 @@ def publish_atomic(spark: SparkSession, tables: Mapping[str, DataFrame], root: s
     nums = _manifest_numbers(spark, root)
     number = (nums[-1] + 1) if nums else 1
     generation = f"gen-{number:010d}-{uuid.uuid4().hex[:8]}"
-    paths = {}
-    for name, df in tables.items():
-        if isinstance(df, str):
-            paths[name] = df
-            continue
+    paths = {name: df for name, df in tables.items() if isinstance(df, str)}
+    pending = {name: df for name, df in tables.items() if not isinstance(df, str)}
+
+    def write(item):
+        name, df = item
         uri = f"{root}/{generation}/{name}"
         writer = df.write.mode("errorifexists").format(fmt)
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.save(uri)
-        paths[name] = uri
+        return name, uri
+
+    # independent tables are written as concurrent Spark jobs; the manifest
+    # below is still the single commit point
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(pending)))) as pool:
+        for name, uri in pool.map(write, pending.items()):
+            paths[name] = uri
     manifest = {"number": number, "generation": generation, "format": fmt,
                 "tables": paths, **(dict(extra) if extra else {})}
     if extra_from_paths is not None:
