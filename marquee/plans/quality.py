@@ -48,30 +48,32 @@ def landing_day(source_file):
 # --- JSON cells -----------------------------------------------------------------
 
 def _cell_state(col: str):
-    """'null', 'empty', 'bad' or 'elements' for one JSON cell, plus its element count.
+    """The parsed cell and the raw text of one JSON column.
 
-    Each cell is parsed once, in a projection; the aggregate reads the result.
+    Each cell is parsed once, in a projection; the classification into
+    'null', 'empty', 'bad' and 'elements' and the aggregate read the result.
     """
-    parsed = parse_json_array(col, JSON_ELEMENTS[col])
-    raw = F.col(col)
-    blank = F.lower(strip_ws(raw)).isin("", "null")
-    return parsed, raw, blank
+    return parse_json_array(col, JSON_ELEMENTS[col]), F.col(col)
 
 
 def _health(df: DataFrame, columns) -> DataFrame:
     parsed_cols = []
     for c in columns:
-        parsed, raw, blank = _cell_state(c)
-        parsed_cols += [parsed.alias(f"{c}__p"), raw.isNull().alias(f"{c}__isnull"),
-                        blank.alias(f"{c}__blank")]
+        parsed, raw = _cell_state(c)
+        parsed_cols += [parsed.alias(f"{c}__p"), raw.isNull().alias(f"{c}__isnull"), raw.alias(f"{c}__raw")]
     staged = df.select(*parsed_cols)
+    # the blank test only matters for cells that did not parse
+    staged = staged.select(*[x for c in columns for x in (
+        F.col(f"{c}__p"), F.col(f"{c}__isnull"),
+        F.when(F.col(f"{c}__p").isNull() & F.col(f"{c}__raw").isNotNull(),
+               F.lower(strip_ws(F.col(f"{c}__raw"))).isin("", "null")).alias(f"{c}__blank"))])
     states = []
     for c in columns:
         p = F.col(f"{c}__p")
         n = cell_element_count(p)
         state = (F.when(F.col(f"{c}__isnull"), "null")
                   .when(p.isNotNull() & (n == 0), "empty")
-                  .when(p.isNull() & F.col(f"{c}__blank"), "empty")
+                  .when(p.isNull() & F.coalesce(F.col(f"{c}__blank"), F.lit(False)), "empty")
                   .when(p.isNull(), "bad")
                   .otherwise("elements"))
         states += [state.alias(f"{c}__s"), n.alias(f"{c}__n")]
