@@ -33,12 +33,14 @@ def component_labels(members: DataFrame, vertex: str = "vertex", group: str = "g
     labels = m.select("v").distinct().withColumn("label", F.col("v")).checkpoint()
     for _ in range(max_iterations):
         group_min = m.join(labels, "v").groupBy("g").agg(F.min("label").alias("gl"))
+        # the change flag is computed in the same checkpointed step, so the
+        # convergence test below only scans the checkpoint
         new = (m.join(group_min, "g").groupBy("v").agg(F.min("gl").alias("label"))
+                .join(labels.withColumnRenamed("label", "old"), "v")
+                .select("v", "label", (F.col("label") != F.col("old")).alias("changed"))
                 .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "v")
-                      .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
+        labels = new.select("v", "label")
+        if new.where(F.col("changed")).limit(1).count() == 0:
             break
     return labels.select(F.col("v").alias(vertex), F.col("label").alias("component"))
 
