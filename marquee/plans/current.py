@@ -31,15 +31,6 @@ def current_credit_rows(credits: DataFrame, columns: Sequence[str]) -> DataFrame
     return latest_per_key(credits, "movie_id", ["movie_id", *[c for c in columns if c != "movie_id"]])
 
 
-def current_movies(movies: DataFrame, json_columns: Sequence[str] = (),
-                   with_extracted_at: bool = False) -> DataFrame:
-    """Current movies typed as silver movies, optionally carrying raw JSON
-    columns (for flattening) and ``extracted_at``."""
-    extra = list(json_columns) + (["extracted_at"] if with_extracted_at else [])
-    rows = current_movie_rows(movies, [*MOVIE_SCALARS, *extra])
-    return rows.select(*movies_columns(), *extra)
-
-
 def current_movie_facts(movies: DataFrame, columns: Sequence[str], key: bool = False) -> DataFrame:
     """Only the named typed silver columns, for current movies.
 

@@ -88,3 +88,15 @@ def test_bronze_to_silver_rerun_is_identical(spark, scratch, small_dir):
     gens = [n for n in storage.list_names(spark, root) if n.startswith("gen-")]
     assert len(gens) == 2
     assert as_set(storage.read_published(spark, root, "cast").collect()) == cast1
+
+
+def test_table_overwrite_and_publish_tables_replace_without_deleting(spark, scratch):
+    uri = f"{scratch}/t"
+    storage.table_overwrite(spark.range(3).toDF("movie_id"), uri)
+    storage.table_overwrite(spark.range(5).toDF("movie_id"), uri)
+    assert storage.read_published(spark, uri, "data").count() == 5
+    assert len([n for n in storage.list_names(spark, uri) if n.startswith("gen-")]) == 2
+    root = f"{scratch}/p"
+    storage.publish_tables({"a": spark.range(2).toDF("movie_id"), "b": spark.range(4).toDF("movie_id")}, root)
+    counts = {r.table_name: r.row_count for r in jobs.published_counts(spark, root).collect()}
+    assert counts == {"a": 2, "b": 4}
