@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.llm import quality
+from marquee.llm import mixing, quality, url_filter
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -17,3 +17,13 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (quality.quality_report(_table(spark, tables_dir, "documents"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", "kept"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule and verdict of every page's URL."""
+    return url_filter.judge_urls(_table(spark, tables_dir, "pages"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words the weighted mixture takes of every document."""
+    return mixing.mix(_table(spark, tables_dir, "documents"))
