@@ -4,8 +4,9 @@ and the folder that holds the tables."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.llm import mixing, quality, url_filter
+from marquee.llm import language, mixing, quality, tokens, url_filter
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,3 +28,17 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the weighted mixture takes of every document."""
     return mixing.mix(_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a fifth of them is held out from training."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.Model(language.count_trigrams(docs.where(~held_out)))
+    return (language.identify(docs, model)
+            .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "languages"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count and digests of every document's ids and decoded bytes."""
+    return tokens.encode_documents(_table(spark, tables_dir, "documents"), tokens.default_ranks(), ids=False)
