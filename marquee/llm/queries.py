@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import language, mixing, quality, tokens, url_filter
+from marquee.llm import jaccard, language, licenses, line_runs, mixing, quality, tokens, url_filter
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,20 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and decoded bytes."""
     return tokens.encode_documents(_table(spark, tables_dir, "documents"), tokens.default_ranks(), ids=False)
+
+
+def repeated_line_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without later copies of line runs that repeat."""
+    return line_runs.drop_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in all documents, with coverage and place."""
+    return licenses.scan(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document's set of 4-word shingles, and the group of
+    documents that it is linked with at a similarity of 85 %."""
+    return (jaccard.similar_texts(_table(spark, tables_dir, "documents"), n=4, percent=85)
+            .select("doc_id", "n_shingles", "component_id"))
