@@ -18,31 +18,39 @@ from pyspark.sql import functions as F
 from marquee.sources.storage import checkpoint_root
 
 
-def component_labels(members: DataFrame, vertex: str = "vertex", group: str = "group",
-                     max_iterations: int = 1000) -> DataFrame:
+def component_labels(members: DataFrame, vertex: str = "vertex", group: str = "group") -> DataFrame:
     """Connected components over shared groups: (vertex, component), where the
     component is the smallest vertex id in it.
 
-    Alternating minimum-label propagation: a group takes the least label of
-    its vertices, a vertex the least label of its groups. Both steps are
-    grouped minimums with map-side partial aggregation, so a very large group
-    costs one partial row per task. It stops when no label changes.
+    Each round every vertex moves to the least vertex of its groups, by a
+    hashed order, and the graph shrinks to the vertices moved to, until no
+    group links two. The hashed order keeps long paths from shrinking one end
+    at a time, so the rounds grow with the logarithm of the vertices. Grouped
+    minimums combine map-side: a very large group costs one partial row per
+    task.
     """
     checkpoint_root(members.sparkSession)
     m = members.select(F.col(vertex).alias("v"), F.col(group).alias("g")).distinct().checkpoint()
-    labels = m.select("v").distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_iterations):
-        group_min = m.join(labels, "v").groupBy("g").agg(F.min("label").alias("gl"))
-        # the change flag is computed in the same checkpointed step, so the
-        # convergence test below only scans the checkpoint
-        new = (m.join(group_min, "g").groupBy("v").agg(F.min("gl").alias("label"))
-                .join(labels.withColumnRenamed("label", "old"), "v")
-                .select("v", "label", (F.col("label") != F.col("old")).alias("changed"))
-                .checkpoint())
-        labels = new.select("v", "label")
-        if new.where(F.col("changed")).limit(1).count() == 0:
+    every, moves = m.select("v").distinct(), []
+    while True:
+        order = F.struct(F.xxhash64("v").alias("h"), F.col("v").alias("v"))
+        least = (m.groupBy("g").agg(F.min(order).alias("least"), F.max(order).alias("most"))
+                  .where("least <> most").select("g", "least"))
+        move = m.join(least, "g").groupBy("v").agg(F.min("least").alias("to")).select("v", F.col("to.v").alias("to")).checkpoint()
+        if move.isEmpty():
             break
-    return labels.select(F.col("v").alias(vertex), F.col("label").alias("component"))
+        moves.append(move)
+        m = m.join(move, "v").select(F.col("to").alias("v"), "g").distinct().checkpoint()
+    label = every.select("v", F.col("v").alias("root")) if not moves else None
+    for move in reversed(moves):
+        if label is None:
+            label = move.select("v", F.col("to").alias("root"))
+        else:
+            above = label.select(F.col("v").alias("to"), "root")
+            label = move.join(above, "to", "left").select("v", F.coalesce("root", "to").alias("root")).checkpoint()
+    label = every.join(label, "v", "left").select("v", F.coalesce("root", "v").alias("root"))
+    first = label.groupBy("root").agg(F.min("v").alias("component"))
+    return label.join(first, "root").select(F.col("v").alias(vertex), "component")
 
 
 def bfs_distances(members: DataFrame, source, vertex: str = "vertex", group: str = "group",
