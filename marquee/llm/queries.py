@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import jaccard, language, licenses, line_runs, mixing, quality, tokens, url_filter
+from marquee.llm import jaccard, language, licenses, line_runs, mixing, neighbours, quality, tokens, url_filter
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents that it is linked with at a similarity of 85 %."""
     return (jaccard.similar_texts(_table(spark, tables_dir, "documents"), n=4, percent=85)
             .select("doc_id", "n_shingles", "component_id"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return neighbours.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
