@@ -26,8 +26,6 @@ MEASURES = {
     "capitals": ("try_divide(n_capitals, word_chars)", 0.03),
 }
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
-
 
 def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with n_words, word_chars, n_symbols, n_dup_lines,
@@ -53,7 +51,7 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     out = out.withColumn("_hits", F.expr(f"""sort_array(transform(filter(_keys, (x, i) ->
         (i > 0 and {same.format(a='x', b='_keys[i - 1]')})
         or (i < size(_keys) - 1 and {same.format(a='x', b='_keys[i + 1]')})), x -> x & _at))"""))
-    return out.withColumns({
+    counts = {
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": F.length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")).cast("long"),
@@ -62,7 +60,9 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
             if(i < size(_hits) - 1, least(3L, _hits[i + 1] - x), 3L)), 0L, (n, x) -> n + x)"""),
         "n_lines": F.size("_lines").cast("long"),
         "n_capitals": F.length(F.regexp_replace(body, r"[^\p{Lu}]+", "")).cast("long"),
-    }).drop("_words", "_lines", "_keys", "_at", "_hits")
+    }
+    # a filter isn't pushed below a generator, where it would count anew for each use
+    return out.select(*docs.columns, F.inline(F.array(F.struct(*[c.alias(n) for n, c in counts.items()]))))
 
 
 def base_failed() -> Column:
