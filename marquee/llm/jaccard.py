@@ -7,9 +7,9 @@ differ in fewer cells than a sketch has, hence share a whole cell, and texts
 are joined on their cells. Sketches are made per band of set sizes, as the
 difference that a pair may have depends on its sizes.
 
-Texts that share a cell form candidate families. Inside a family, pairs are
-sifted by the Hamming distance of longer bit sketches and then verified on
-the sets; pairs that are connected already are not looked at, so only the
+Pairs that share a cell are sifted by the Hamming distance of longer bit
+sketches, which bounds the difference in the same way; what is left forms
+candidate families. Inside a family, pairs are verified on the sets; pairs that are connected already are not looked at, so only the
 links of a spanning forest leave a task. Large families are split into blocks
 and each pair of blocks is a task of its own.
 """
@@ -30,6 +30,8 @@ from marquee.operators.graph import component_labels
 BITS = 1024
 #: Shingles in a block of a family.
 BLOCK = 250_000
+#: Sets that share a cell are sifted in blocks of this many.
+SIFTED = 8192
 
 _RANDOM = np.random.default_rng(7)
 _BYTES = _RANDOM.integers(1, 1 << 63, 256, np.uint64)
@@ -117,6 +119,51 @@ def set_id(found: np.ndarray) -> int:
     return int(_mixed(_mixed(found + np.uint64(11)).sum(keepdims=True) + np.uint64(len(found))).view(np.int64)[0])
 
 
+def bit_sketch(found: np.ndarray) -> bytes:
+    """Parity of the shingles that fall on each of two to four bits per shingle."""
+    bits = 1 << max(8, (2 * len(found) - 1).bit_length())
+    return np.packbits(np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def _apart(bits: np.ndarray, signs: np.ndarray | None, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Hamming distances between two choices of rows."""
+    if signs is not None:
+        return (signs.shape[1] - signs[some] @ signs[others].T) / 2
+    return np.stack([np.bitwise_count(bits[others] ^ bits[k]).sum(axis=1) for k in some])
+
+
+def plausible(sizes: np.ndarray, sketches: list[bytes], percent: int, step: int = 256) -> list[tuple[int, int]]:
+    """Pairs whose sketches are close enough, enough of them to connect all that
+    such pairs connect. Longer sketches are folded to the shortest. What is
+    reached isn't compared again, so a group of close copies takes linear time."""
+    least = min(map(len, sketches))
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, least // 8), axis=0) for x in sketches])
+    signs = 1 - 2 * np.unpackbits(bits.view(np.uint8), axis=1).astype("f4") if len(sizes) > 8 and least <= 256 else None
+    left, pairs = np.arange(len(sizes)), []
+
+    def near(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return _apart(bits, signs, some, others) <= differing(sizes[some][:, None] + sizes[others], percent)
+
+    while len(left):
+        front, left = left[:step], left[step:]
+        among, alone = near(front, front), np.ones(len(front), bool)
+        for start in range(len(front)):
+            path, alone[start] = [start] if alone[start] else [], False
+            while path:
+                k = path.pop()
+                hits = np.flatnonzero(among[k] & alone)
+                alone[hits] = False
+                pairs += [(front[k], front[h]) for h in hits]
+                path.extend(hits)
+        while len(front) and len(left):
+            now, front = front[:step], front[step:]
+            close = near(now, left)
+            hit = close.any(axis=0)
+            pairs += zip(now[close.argmax(axis=0)[hit]], left[hit])
+            front, left = np.concatenate([front, left[hit]]), left[~hit]
+    return pairs
+
+
 def linked(members: list[tuple[int, int, np.ndarray]], percent: int) -> list[tuple[int, int]]:
     """Links of similar sets that connect all that are connected.
 
@@ -161,6 +208,13 @@ def _columns(names: list[str], kinds: list[pa.DataType], values: list) -> pa.Rec
     return pa.record_batch([pa.array(v, t) for v, t in zip(values, kinds)], names=names)
 
 
+def _block_pairs(blocked: DataFrame) -> DataFrame:
+    """Each row of a block once for every block of its group: (i, j) names the pair."""
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (blocked.select("*", other.alias("other"))
+            .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}))
+
+
 def _families(docs: DataFrame, n: int, percent: int, every: DataFrame) -> DataFrame:
     """(_set, family, doc_id, block, blocks) of all sets that share a cell with another."""
 
@@ -177,14 +231,38 @@ def _families(docs: DataFrame, n: int, percent: int, every: DataFrame) -> DataFr
                         ids.append(np.full(len(keys[-1]), s, np.int64))
                 yield _columns(["key", "_set"], [pa.int64()] * 2, [np.concatenate(keys).view(np.int64), np.concatenate(ids)])
 
+    def rows(batches):
+        for b in batches:
+            yield from zip(zip(*(b.column(c).to_pylist() for c in ("key", "i", "j"))),
+                           *(b.column(c).to_pylist() for c in ("_set", "size", "sketch")))
+
+    def sifted(batches):
+        a, z = [], []
+        for _, group in groupby(rows(batches), key=lambda r: r[0]):
+            _, ids, sizes, sketches = zip(*group)
+            for x, y in plausible(np.array(sizes), sketches, percent):
+                a.append(ids[x])
+                z.append(ids[y])
+            if len(a) > 50_000:
+                yield _columns(["group", "vertex"], [pa.int64()] * 2, [a, z])
+                a, z = [], []
+        yield _columns(["group", "vertex"], [pa.int64()] * 2, [a, z])
+
+    sets = every.where("n_shingles > 0").groupBy("_set").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.max("sketch").alias("sketch"))
+    sets = held(sets)
     cells = docs.select("text").mapInArrow(keyed, "key bigint, _set bigint")
-    first = F.first("_set").over(Window.partitionBy("key").orderBy("_set"))
-    stars = cells.select(first.alias("group"), F.col("_set").alias("vertex")).where("group <> vertex").distinct()
-    stars = held(stars)
+    by_key = Window.partitionBy("key")
+    shared = held(cells.withColumns({"least": F.min("_set").over(by_key), "most": F.max("_set").over(by_key)})
+                  .where("least <> most").select("key", "_set").distinct())
+    counts = shared.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / SIFTED).cast("int").alias("blocks"))
+    groups = _block_pairs(shared.join(counts, "key").withColumn("block", F.pmod(F.xxhash64("_set"), "blocks").cast("int")))
+    stars = held(groups.join(sets, "_set").select("key", "i", "j", "_set", "size", "sketch")
+                 .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+                 .mapInArrow(sifted, "group bigint, vertex bigint").distinct())
     members = stars.unionByName(stars.select("group", F.col("group").alias("vertex")))
-    sets = every.where("n_shingles > 0").groupBy("_set").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
     found = held(component_labels(members).select(F.col("vertex").alias("_set"), F.col("component").alias("family"))
-                 .join(sets, "_set"))
+                 .join(sets.drop("sketch"), "_set"))
     blocks = found.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
     return found.join(blocks, "family").select(
         "_set", "family", "doc_id", F.pmod(F.xxhash64("_set"), "blocks").cast("int").alias("block"), "blocks")
@@ -213,9 +291,7 @@ def _links(docs: DataFrame, n: int, percent: int, families: DataFrame) -> DataFr
     wanted = lookup(families.select(F.col("doc_id").alias("_id")).distinct(), 500_000)
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").select("text")
     sets = texts.mapInArrow(whole, "_set bigint, shingles binary").dropDuplicates(["_set"])
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    pairs = (families.select("_set", "family", "block", other)
-             .select("_set", "family", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+    pairs = _block_pairs(families.select("_set", "family", "block", "blocks"))
     return (sets.join(pairs, "_set").select("family", "i", "j", "_set", "block", "shingles")
             .repartition("family", "i", "j").sortWithinPartitions("family", "i", "j")
             .mapInArrow(verified, "a bigint, b bigint"))
@@ -233,13 +309,14 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     def sets(batches):
         for b in batches:
             found = [shingles(t.as_py(), n) for t in b.column("text")]
-            out = _columns(["_set", "n_shingles"], [pa.int64()] * 2, [[set_id(s) for s in found], [len(s) for s in found]])
+            out = _columns(["_set", "n_shingles", "sketch"], [pa.int64(), pa.int64(), pa.binary()],
+                           [[set_id(s) for s in found], [len(s) for s in found], [bit_sketch(s) for s in found]])
             yield pa.record_batch([b.column("doc_id"), b.column("_hash"), *out.columns],
-                                  names=["doc_id", "_hash", "_set", "n_shingles"])
+                                  names=["doc_id", "_hash", *out.schema.names])
 
     rows = docs.select("doc_id", "text")
     every = held(rows.select("doc_id", F.xxhash64("text").alias("_hash"), "text")
-                 .mapInArrow(sets, "doc_id bigint, _hash bigint, _set bigint, n_shingles bigint"))
+                 .mapInArrow(sets, "doc_id bigint, _hash bigint, _set bigint, n_shingles bigint, sketch binary"))
     families = held(_families(rows, n, percent, every))
     links = held(_links(rows, n, percent, families))
     members = links.select(F.explode(F.array("a", "b")).alias("vertex"), F.xxhash64("a", "b").alias("group"))
