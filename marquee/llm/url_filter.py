@@ -83,7 +83,7 @@ def gram_ratios(grams: DataFrame, order: int = ORDER) -> DataFrame:
 
 def threshold(scored: DataFrame) -> float:
     """The score that best parts accepted from rejected rows, both classes
-    weighing the same. Scores are counted in hundredths, a few thousand at most."""
+    weighing the same, halfway between the scores on its two sides. Scores are counted in hundredths, a few thousand at most."""
     bins = scored.groupBy(F.round("score", 2).alias("at")).agg(
         F.count_if(F.col("verdict") == "allow").alias("good"), F.count_if(F.col("verdict") == "block").alias("bad"))
     below = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
@@ -91,8 +91,10 @@ def threshold(scored: DataFrame) -> float:
     lost = F.try_divide(F.coalesce(F.sum("good").over(below), F.lit(0)), F.sum("good").over(every))
     caught = F.try_divide(F.coalesce(F.sum("bad").over(below), F.lit(0)), F.sum("bad").over(every))
     cost = F.coalesce(lost, F.lit(0)) - F.coalesce(caught, F.lit(0))
-    best = bins.select("at", cost.alias("cost")).agg(F.min(F.struct("cost", F.abs("at"), "at")).alias("m")).first()
-    return best["m"]["at"] - 0.005 if best and best["m"] else 0.0
+    middle = (F.col("at") + F.coalesce(F.lag("at").over(Window.orderBy("at")), F.col("at") - 0.01)) / 2
+    best = (bins.select(cost.alias("cost"), middle.alias("middle"))
+            .agg(F.min(F.struct("cost", F.abs("middle"), "middle")).alias("m")).first())
+    return best["m"]["middle"] if best["m"] else 0.0
 
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, order: int = ORDER) -> DataFrame:
