@@ -38,6 +38,7 @@ _BYTES = _RANDOM.integers(1, 1 << 63, 256, np.uint64)
 _PLACES = _RANDOM.integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
+_BYTES[_SPACE] = 0
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -53,11 +54,11 @@ def word_hashes(text: str | None) -> np.ndarray:
     starts = np.flatnonzero(space[:-2] & ~space[1:-1])
     if not len(starts):
         return np.zeros(0, np.uint64)
-    inside = np.flatnonzero(~space[1:-1])
     sizes = np.flatnonzero(~space[1:-1] & space[2:]) + 1 - starts
-    first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    place = np.arange(len(inside)) - np.repeat(first, sizes)
-    return _mixed(np.add.reduceat(_BYTES[b[inside]] * _PLACES[place & 255], first) + sizes.astype(np.uint64))
+    # white space counts as nothing, so a word's sum may run on to the next word
+    place = (np.arange(len(b) - starts[0]) - np.repeat(starts, np.diff(starts, append=len(b))) + starts[0]).astype(np.uint8)
+    total = np.add.reduceat(_BYTES.take(b[starts[0]:]) * _PLACES.take(place), starts - starts[0])
+    return _mixed(total + sizes.astype(np.uint64))
 
 
 def shingles(text: str | None, n: int) -> np.ndarray:
@@ -69,7 +70,8 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     total = np.full(len(w) - n + 1, n, np.uint64)
     for k in range(n):
         total += w[k:len(w) - n + 1 + k] * _PLACES[k]
-    return np.unique(_mixed(total))
+    total = np.sort(_mixed(total))
+    return total[np.concatenate([[True], total[1:] != total[:-1]])]
 
 
 @cache
@@ -164,6 +166,11 @@ def plausible(sizes: np.ndarray, sketches: list[bytes], percent: int, step: int
     return pairs
 
 
+def _common(a: np.ndarray, b: np.ndarray) -> int:
+    both = np.sort(np.concatenate([a, b]))
+    return int((both[1:] == both[:-1]).sum())
+
+
 def linked(members: list[tuple[int, int, np.ndarray]], percent: int) -> list[tuple[int, int]]:
     """Links of similar sets that connect all that are connected.
 
@@ -197,7 +204,7 @@ def linked(members: list[tuple[int, int, np.ndarray]], percent: int) -> list[tup
             a, b = int(i[k]) + at, int(j[k])
             if top(a) != top(b):
                 both = sizes[a] + sizes[b]
-                common = both - len(np.union1d(members[a][2], members[b][2]))
+                common = _common(members[a][2], members[b][2])
                 if 100 * common >= percent * (both - common):
                     root[top(a)] = top(b)
                     links.append((members[a][0], members[b][0]))

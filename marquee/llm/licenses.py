@@ -34,8 +34,8 @@ TEMPLATES = {
                     "3 of the License, or (at your option) any later version.",
 }
 WORD = re.compile(r"\w+")
-GRAM = 2
-WINDOW = 3
+GRAM = 3
+WINDOW = 2
 
 
 def fingerprints(words: list[str], gram: int = GRAM, window: int = WINDOW) -> dict[int, tuple[str, ...]]:

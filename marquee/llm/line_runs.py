@@ -49,7 +49,8 @@ def runs(text: str | None, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.n
     a = np.concatenate([np.arange(size), begins])
     b = np.concatenate([ends, np.arange(1, size + 1)])
     fits = (a >= 0) & (b <= size)
-    a, b = np.unique(np.stack([a[fits], b[fits]]), axis=1)
+    both = np.sort(a[fits] * (size + 1) + b[fits])
+    a, b = np.divmod(both[np.concatenate([[True], both[1:] != both[:-1]])], size + 1)
     rank = np.array([xxhash.xxh3_64_intdigest(line) for _, line, _ in found], np.uint64)
     names, width = np.zeros(len(a), np.uint64), 1
     while True:
