@@ -58,3 +58,8 @@ def parse_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
 def release_year(c: Column | str) -> Column:
     """Calendar year of a DATE column as INT."""
     return F.year(_col(c)).cast("int")
+
+
+def utc_day(col: str) -> Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    return F.expr(f"date_from_unix_date(int(floor(unix_micros({col}) / 86400000000)))")

@@ -12,6 +12,8 @@ not the whole loop) and keeps plans small.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,8 +55,7 @@ def component_labels(members: DataFrame, vertex: str = "vertex", group: str = "g
     return label.join(first, "root").select(F.col("v").alias(vertex), "component")
 
 
-def bfs_distances(members: DataFrame, source, vertex: str = "vertex", group: str = "group",
-                  max_iterations: int = 100000) -> DataFrame:
+def bfs_distances(members: DataFrame, source, vertex: str = "vertex", group: str = "group") -> DataFrame:
     """Least number of shared-group links from ``source`` to every reachable vertex.
 
     Each step expands the frontier through groups not expanded before, so
@@ -67,7 +68,7 @@ def bfs_distances(members: DataFrame, source, vertex: str = "vertex", group: str
                  .withColumn("distance", F.lit(0)).checkpoint())
     visited = frontier
     seen_groups = m.select("g").limit(0)
-    for step in range(1, max_iterations + 1):
+    for step in count(1):
         if frontier.limit(1).count() == 0:
             break
         groups = (frontier.join(m, "v").select("g").distinct()
@@ -82,7 +83,7 @@ def bfs_distances(members: DataFrame, source, vertex: str = "vertex", group: str
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-8, max_iterations: int = 500,
+             tolerance: float = 1e-8,
              checkpoint_every: int = 1) -> DataFrame:
     """PageRank over an undirected simple graph: (vertex, rank), ranks sum to 1.
 
@@ -107,7 +108,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
                              F.lit(1.0 / n).alias("rank")).checkpoint())
     floor = (1.0 - damping) / n
     dangling = state.where(F.col("deg") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(1, max_iterations + 1):
+    for i in count(1):
         contrib = (edges.join(state.select(F.col("vertex").alias("src"),
                                            (F.col("rank") / F.col("deg")).alias("c")), "src")
                         .groupBy(F.col("dst").alias("vertex")).agg(F.sum("c").alias("inflow")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.conversions import utc_day
 from marquee.functions.conversions import parse_date
 from marquee.functions.json import (
     CAST_ELEMENT,
@@ -66,7 +67,7 @@ def _health(df: DataFrame, columns) -> DataFrame:
     staged = staged.select(*[x for c in columns for x in (
         F.col(f"{c}__p"), F.col(f"{c}__isnull"),
         F.when(F.col(f"{c}__p").isNull() & F.col(f"{c}__raw").isNotNull(),
-               F.lower(strip_ws(F.col(f"{c}__raw"))).isin("", "null")).alias(f"{c}__blank"))])
+               strip_ws(F.col(f"{c}__raw")).isin("", "null")).alias(f"{c}__blank"))])
     states = []
     for c in columns:
         p = F.col(f"{c}__p")
@@ -175,13 +176,17 @@ def delivery_history_df(movies: DataFrame) -> DataFrame:
     Distinct counts group first by (id, row content), which spreads a hot
     movie's rows over many tasks, then by id.
     """
+    def row_hash(cols):
+        # hashing skips NULLs, so which columns are NULL is hashed with them
+        return F.xxhash64(*cols, F.concat(*[F.col(c).isNull().cast("string") for c in cols]))
+
     content = [c for c in movies.columns if c not in ("source_file", "extracted_at")]
     full = [*content, "source_file", "extracted_at"]
     return (movies.where(F.col("id").isNotNull())
                   .groupBy(F.col("id").alias("movie_id"))
                   .agg(F.count(F.lit(1)).alias("deliveries"),
-                       F.count_distinct(F.struct(*content)).alias("versions"),
-                       F.count_distinct(F.struct(*full)).alias("_distinct_rows"),
+                       F.count_distinct(row_hash(content)).alias("versions"),
+                       F.count_distinct(row_hash(full)).alias("_distinct_rows"),
                        F.count_distinct("source_file").alias("files"),
                        F.min("extracted_at").alias("first_extracted"),
                        F.max("extracted_at").alias("last_extracted"))
@@ -198,7 +203,7 @@ def late_deliveries_df(movies: DataFrame, credits: DataFrame) -> DataFrame:
     """Rows extracted on a UTC day before their file's landing day."""
     def late(df, feed, key):
         day = landing_day(F.col("source_file"))
-        extracted = F.to_date(F.col("extracted_at"))
+        extracted = utc_day("extracted_at")
         return (df.select(F.lit(feed).alias("feed"), F.col(key).alias("movie_id"),
                           "source_file", "extracted_at",
                           F.datediff(day, extracted).alias("days_late"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.operators.versions import latest_per_key
 from marquee.functions.conversions import cast_double, cast_float, cast_int, cast_string, parse_date
 from marquee.functions.json import (
     CAST_ELEMENT,
@@ -192,10 +193,11 @@ def preview_silver_rows(spark: SparkSession, tables_dir: str, table: str = "cast
     return silver_views(spark, tables_dir)[table].limit(n)
 
 
-# An analyst question in SQL over the silver tables: box office per genre.
+# An analyst question in SQL over the silver tables: box office per genre. A
+# cell can list a genre twice.
 DEFAULT_SILVER_SQL = """
-SELECT g.name AS genre, COUNT(DISTINCT m.movie_id) AS movies, SUM(m.revenue) AS total_revenue
-FROM movies m JOIN genres g ON g.movie_id = m.movie_id
+SELECT g.name AS genre, COUNT(*) AS movies, SUM(m.revenue) AS total_revenue
+FROM movies m JOIN (SELECT DISTINCT movie_id, name FROM genres) g ON g.movie_id = m.movie_id
 WHERE g.name IS NOT NULL
 GROUP BY g.name
 """
@@ -209,4 +211,9 @@ def sql_over_silver_df(spark: SparkSession, tables: dict[str, DataFrame], query:
 
 
 def sql_over_silver(spark: SparkSession, tables_dir: str, query: str = DEFAULT_SILVER_SQL) -> DataFrame:
-    return sql_over_silver_df(spark, silver_views(spark, tables_dir), query)
+    """``query`` over silver tables of the newest version of each movie, so that
+    joins of tables don't multiply repeated deliveries."""
+    movies, credits = bronze.bronze_movies(spark, tables_dir), bronze.bronze_credits(spark, tables_dir)
+    current = build_silver(latest_per_key(movies, "id", movies.columns),
+                           latest_per_key(credits, "movie_id", credits.columns))
+    return sql_over_silver_df(spark, current, query)

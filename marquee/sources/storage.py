@@ -60,14 +60,22 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
-    """Create a small file; without ``overwrite`` an existing file is an error,
-    which makes creation a commit point."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, overwrite)
+    """Create a small file, whole or not at all; without ``overwrite`` an
+    existing file is an error, which makes creation a commit point."""
+    jvm = spark._jvm
+    folder, _, name = path.rpartition("/")
+    fs, part = _fs(spark, f"{folder}/_writing-{name}-{uuid.uuid4().hex}")
+    out = fs.create(part, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE if overwrite else rename.NONE
+    target = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path))
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(part), target, how)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.functions.conversions import utc_day
 from marquee.plans import quality
 from marquee.plans.jobs import land_drops, landed_table, merge_current_movies, stored_current_movies
 from marquee.plans.silver import CHILD_TABLES, TABLE_NAMES, build_child, build_movies
@@ -107,7 +108,9 @@ CREDITS_OUT = T.StructType([f for f in bronze.CREDITS_SCHEMA.fields])
 
 
 def _digest(cols):
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    return F.sha2(F.to_json(F.struct(*[
+        # as JSON, a timestamp would lose its microseconds
+        F.unix_micros(c).alias(c) if c == "extracted_at" else F.col(c) for c in cols])), 256)
 
 
 def stream_drop_repeats(spark: SparkSession, credits_path: str, state_root: str,
@@ -176,7 +179,7 @@ def stream_daily_arrivals(spark: SparkSession, movies_path: str, state_root: str
                       .withColumn("is_late", F.coalesce(
                           F.col("extracted_at") < F.col("prior") - F.expr(f"INTERVAL {LATENESS}"),
                           F.lit(False))))
-        out = (marked.groupBy(F.window("extracted_at", "1 day").start.cast("date").alias("arrival_day"),
+        out = (marked.groupBy(utc_day("extracted_at").alias("arrival_day"),
                               F.col("id").alias("movie_id"))
                      .agg(F.count(F.when(~F.col("is_late"), 1)).alias("rows"),
                           F.count(F.when(F.col("is_late"), 1)).alias("late")))
