@@ -80,23 +80,28 @@ class Model:
         self.p = ((n + 1000 * usual) / (n.sum(1, keepdims=True) + 1000)).astype("f4")
         self.log = np.log(self.p)
 
-    def shares(self, at: np.ndarray, n: np.ndarray, rounds: int = 30) -> list[tuple[str, float]]:
+    def shares(self, at: np.ndarray, n: np.ndarray, rounds: int = 50) -> list[tuple[str, float]]:
         """The languages of a text and their shares, largest first."""
         alone = self.log[:, at] @ n
         order = np.argsort(-alone, kind="stable")
         chosen, best = [order[0]], alone[order[0]]
         weights = np.ones(1)
         cost = PENALTY * np.log(n.sum() + 1)
-        # the next language is the one that explains best what the chosen ones don't
+        p, size = self.p[:, at], n.sum()
         while len(chosen) < len(self.languages):
-            mixed = weights @ self.p[chosen][:, at]
-            gain = np.log((0.9 * mixed + 0.1 * self.p[:, at])) @ n
-            gain[chosen] = -np.inf
-            trial = [*chosen, int(gain.argmax())]
-            p, w = self.p[trial][:, at], np.append(weights * 0.9, 0.1)
+            # the likelihood is concave in the shares, so its slope towards a
+            # language bounds what that language can gain
+            slope = (p / (weights @ p[chosen])) @ n - size
+            slope[chosen] = -np.inf
+            if slope.max() <= cost:
+                break
+            trial = [*chosen, int(slope.argmax())]
+            some, w = p[trial], np.append(weights * 0.7, 0.3)
             for _ in range(rounds):
-                w = w * (p @ (n / (w @ p))) / n.sum()
-            reached = np.log(w @ p) @ n
+                before, w = w, w * (some @ (n / (w @ some))) / size
+                if np.abs(w - before).max() < 1e-4:
+                    break
+            reached = np.log(w @ some) @ n
             if reached - best <= cost:
                 break
             chosen, weights, best = trial, w, reached
