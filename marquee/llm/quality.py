@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.common import held, lookup, words
+from marquee.sources.storage import new_work_dir
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -31,19 +32,20 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, n_lines and n_capitals of each whole text.
 
-    Windows of three words are compared within the row: their hashes are
-    sorted together with their positions, so equal windows are neighbours, and
-    neighbours are confirmed by their words.
+    Windows of three words are compared within the row. Where hashes of them
+    are equal, they are sorted together with their positions, so equal windows
+    are neighbours, and neighbours are confirmed by their words.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: F.regexp_like(x, F.lit(r"[^\x20\x09-\x0D]")))
     out = docs.withColumns({"_words": words(text), "_lines": lines})
     out = out.withColumns({
-        "_keys": F.expr("""sort_array(transform(
-            if(size(_words) >= 3, sequence(0, size(_words) - 3), array()),
-            i -> shiftleft(xxhash64(_words[i], _words[i + 1], _words[i + 2]), 28) | i))"""),
+        "_windows": F.expr("""transform(if(size(_words) >= 3, sequence(0, size(_words) - 3), array()),
+            i -> xxhash64(_words[i], _words[i + 1], _words[i + 2]))"""),
         "_at": F.expr("(1L << 28) - 1"),
     })
+    out = out.withColumn("_keys", F.expr("""if(size(array_distinct(_windows)) < size(_windows),
+        sort_array(transform(_windows, (h, i) -> shiftleft(h, 28) | i)), cast(array() as array<bigint>))"""))
     same = """(shiftright({a}, 28) = shiftright({b}, 28)
         and _words[int({a} & _at)] = _words[int({b} & _at)]
         and _words[int({a} & _at) + 1] = _words[int({b} & _at) + 1]
@@ -120,7 +122,12 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the rules, with the columns of ``docs``."""
+    """The rows of ``docs`` that pass the rules, with the columns of ``docs``.
+
+    The counted rows are written once, as the ranges and the verdicts need them.
+    """
     rows = docs.select(F.struct("*").alias("_row"), "text", "lang", "source")
-    ranges = thresholds(with_counts(docs.select("text", "lang", "source")))
-    return judge(with_counts(rows), ranges).where("kept").select("_row.*")
+    folder = new_work_dir(docs.sparkSession, "counted")
+    with_counts(rows).drop("text").write.parquet(f"{folder}/rows")
+    counted = docs.sparkSession.read.parquet(f"{folder}/rows")
+    return judge(counted, thresholds(counted)).where("kept").select("_row.*")
