@@ -135,34 +135,31 @@ def _apart(bits: np.ndarray, signs: np.ndarray | None, some: np.ndarray, others:
 
 
 def plausible(sizes: np.ndarray, sketches: list[bytes], percent: int, step: int = 256) -> list[tuple[int, int]]:
-    """Pairs whose sketches are close enough, enough of them to connect all that
-    such pairs connect. Longer sketches are folded to the shortest. What is
-    reached isn't compared again, so a group of close copies takes linear time."""
+    """Pairs whose sketches are close enough: a forest that connects all that
+    such pairs connect. Longer sketches are folded to the shortest. Only what is
+    connected already isn't compared, so a group of close copies takes linear time."""
     least = min(map(len, sketches))
     bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, least // 8), axis=0) for x in sketches])
     signs = 1 - 2 * np.unpackbits(bits.view(np.uint8), axis=1).astype("f4") if len(sizes) > 8 and least <= 256 else None
-    left, pairs = np.arange(len(sizes)), []
-
-    def near(some: np.ndarray, others: np.ndarray) -> np.ndarray:
-        return _apart(bits, signs, some, others) <= differing(sizes[some][:, None] + sizes[others], percent)
-
+    left, group, pairs = np.arange(len(sizes)), np.arange(len(sizes)), []
     while len(left):
-        front, left = left[:step], left[step:]
-        among, alone = near(front, front), np.ones(len(front), bool)
-        for start in range(len(front)):
-            path, alone[start] = [start] if alone[start] else [], False
-            while path:
-                k = path.pop()
-                hits = np.flatnonzero(among[k] & alone)
-                alone[hits] = False
-                pairs += [(front[k], front[h]) for h in hits]
-                path.extend(hits)
-        while len(front) and len(left):
-            now, front = front[:step], front[step:]
-            close = near(now, left)
-            hit = close.any(axis=0)
-            pairs += zip(now[close.argmax(axis=0)[hit]], left[hit])
-            front, left = np.concatenate([front, left[hit]]), left[~hit]
+        now, left = left[:step], left[step:]
+        for others in (now, left):
+            if (group[now] == group[now[0]]).all():
+                others = others[group[others] != group[now[0]]]
+            if not len(others):
+                continue
+            close = _apart(bits, signs, now, others) <= differing(sizes[now][:, None] + sizes[others], percent)
+            for k, row in zip(now, close):
+                hits = others[row]
+                hits = hits[group[hits] != group[k]]
+                if len(hits):
+                    joined = np.full(len(sizes), -1)  # one member of each group that k is close to
+                    joined[group[hits]] = hits
+                    pairs += [(k, h) for h in joined[joined >= 0]]
+                    group[joined[group] >= 0] = group[k]
+        # members of a group side by side, so that most steps hold one group only
+        left = left[np.argsort(group[left], kind="stable")]
     return pairs
 
 

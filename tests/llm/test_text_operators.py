@@ -167,6 +167,30 @@ def test_near_duplicates_against_all_pairs(spark):
     assert len(links) > 10 and got == Counter((r[0], len(s), least[k]) for k, (r, s) in enumerate(zip(rows, sets)))
 
 
+@pytest.mark.parametrize("step", [4, 256])
+def test_close_sketches_connect_what_all_pairs_connect(step):
+    rng = np.random.default_rng(5)
+    texts = []
+    for k in range(3):  # originals, each with many variants that change one word
+        w = words(prose(k, 60))
+        texts += [" ".join(w), *(" ".join(w[:at] + [f"w{n}"] + w[at + 1:]) for n, at in enumerate(rng.integers(0, 60, 400)))]
+    sets = [jaccard.shingles(texts[k], 4) for k in rng.permutation(len(texts))]
+    sizes = np.array([len(s) for s in sets])
+    bits = np.array([np.unpackbits(np.frombuffer(jaccard.bit_sketch(s), np.uint8)) for s in sets], "f4")
+    apart = bits @ (1 - bits.T) + (1 - bits) @ bits.T
+    everything = np.argwhere(apart <= jaccard.differing(sizes[:, None] + sizes, 85))
+
+    def groups(pairs):
+        label = np.arange(len(sets))
+        for a, b in pairs:
+            if label[a] != label[b]:
+                label[label == label[a]] = label[b]
+        return {frozenset(np.flatnonzero(label == x).tolist()) for x in set(label)}
+
+    pairs = jaccard.plausible(sizes, [jaccard.bit_sketch(s) for s in sets], 85, step)
+    assert len(pairs) < len(sets) and groups(pairs) == groups(everything)
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(0)
     v = [(k, [float(x) for x in rng.standard_normal(8)]) for k in range(300)]
