@@ -6,8 +6,9 @@ vector, in both directions, compares them with each other and keeps what is
 nearer than before: neighbours of neighbours are likely neighbours. Queries
 walk this graph, opening their nearest unopened vectors in each round.
 
-The graph works on vectors rounded to one byte a component; results are ranked
-by the cosine of the original vectors in double precision. Equal vectors are
+The graph works on vectors rounded to two bytes a component, fine enough to
+order near copies; all that a search finds is ranked by the cosine of the
+original vectors in double precision. Equal vectors are
 one vertex, so copies don't crowd each other's lists.
 """
 
@@ -32,7 +33,7 @@ EDGES = "a bigint, b bigint, sim float"
 
 def _matrix(column: pa.Array) -> np.ndarray:
     """Packed vectors as unit rows."""
-    m = np.frombuffer(b"".join(column.to_pylist()), np.int8).reshape(len(column), -1).astype("f4")
+    m = np.frombuffer(b"".join(column.to_pylist()), np.int16).reshape(len(column), -1).astype("f4")
     return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
@@ -105,7 +106,7 @@ def vertices(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
             out = []
             for v in b.column("embedding"):
                 x = np.array(v.values, "f8")
-                out.append(np.rint(x * (127 / np.abs(x).max())).astype(np.int8).tobytes())
+                out.append(np.rint(x / np.abs(x).max() * 32767).astype(np.int16).tobytes())
             yield pa.record_batch([b.column("id"), pa.array(out, pa.binary())], names=["id", "vec"])
 
     return held(every.where("vec_id = id").select("id", "embedding").mapInArrow(packed, "id bigint, vec binary")), every
@@ -136,10 +137,10 @@ def _first_graph(nodes: DataFrame, keep: int) -> DataFrame:
         yield from _batches(rows(), ["a", "b", "sim"])
 
     leaves = held(nodes.mapInArrow(sides, "leaf bigint, id bigint, vec binary"))
-    # a leaf with too many vectors is split at random
+    # a leaf with too many vectors is split at random, in each tree differently
     parts = lookup(leaves.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / (2 * LEAF)).alias("parts")))
     split = leaves.join(parts, "leaf").select(
-        F.xxhash64("leaf", F.pmod(F.xxhash64("id"), "parts")).alias("leaf"), "id", "vec")
+        F.xxhash64("leaf", F.pmod(F.xxhash64("id", "leaf"), "parts")).alias("leaf"), "id", "vec")
     return _best(split.repartition("leaf").sortWithinPartitions("leaf").mapInArrow(near, EDGES), keep)
 
 
@@ -196,23 +197,22 @@ def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, rounds: int =
     return near.select("query", "id", "sim")
 
 
-def cosine(a: str, b: str) -> Column:
-    dot = "aggregate(zip_with({}, {}, (x, y) -> double(x) * double(y)), 0D, (s, x) -> s + x)"
-    return F.expr(f"{dot.format(a, b)} / sqrt({dot.format(a, a)}) / sqrt({dot.format(b, b)})")
+def dot(a: str, b: str) -> Column:
+    return F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> double(x) * double(y)), 0D, (s, x) -> s + x)")
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """The ``k`` nearest other rows of each row that ``is_query`` picks:
     query_id, rank, vec_id, score. Ties go to the smaller vec_id."""
     nodes, every = vertices(vectors)
-    asked = every.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("id").alias("query"), F.col("embedding").alias("q"))
+    asked = every.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("id").alias("query"), F.col("embedding").alias("q"),
+                                     F.sqrt(dot("embedding", "embedding")).alias("q_length"))
     found = search(nodes, neighbour_graph(nodes), asked.select("query").distinct())
-    by_sim = Window.partitionBy("query").orderBy(F.desc("sim"), "id")
-    found = found.withColumn("_n", F.row_number().over(by_sim)).where(F.col("_n") <= 4 * k + 1).select("query", "id")
     # of equal vectors, the smallest ids are enough for any query
     copies = Window.partitionBy("id").orderBy("vec_id")
-    members = every.withColumn("_n", F.row_number().over(copies)).where(F.col("_n") <= k + 1).drop("_n")
-    scored = (found.join(members, "id").join(asked, "query").where("vec_id <> query_id")
-              .select("query_id", "vec_id", cosine("q", "embedding").alias("score")))
+    members = every.withColumn("_n", F.row_number().over(copies)).where(F.col("_n") <= k + 1)
+    members = members.select("id", "vec_id", "embedding", F.sqrt(dot("embedding", "embedding")).alias("length"))
+    scored = (found.select("query", "id").join(members, "id").join(asked, "query").where("vec_id <> query_id")
+              .select("query_id", "vec_id", (dot("q", "embedding") / F.col("q_length") / F.col("length")).alias("score")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

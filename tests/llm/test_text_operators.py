@@ -205,3 +205,17 @@ def test_nearest_vectors(spark):
     found = sum(len({i for _, i in out[q]} & set([i for i in np.argsort(-(x @ x[q]), kind="stable") if i != q][:5])) for q in (50, 100, 150, 200, 250))
     assert found >= 23
     assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_nearest_among_near_copies(spark):
+    rng = np.random.default_rng(1)
+    base = rng.standard_normal(64)
+    x = (base + 0.01 * rng.standard_normal((1700, 64))).astype("f4")
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<float>")
+    out = {}
+    for r in neighbours.nearest(df, F.col("vec_id") % 50 == 0).collect():
+        out.setdefault(r.query_id, set()).add(r.vec_id)
+    assert {q: len(ids) for q, ids in out.items()} == dict.fromkeys(range(0, 1700, 50), 5)
+    unit = x.astype("f8") / np.linalg.norm(x.astype("f8"), axis=1, keepdims=True)
+    found = [len(out[q] & set([i for i in np.argsort(-(unit @ unit[q])) if i != q][:5])) for q in out]
+    assert np.mean(found) >= 4.5
