@@ -28,6 +28,10 @@ from marquee.llm.common import held, lookup
 NEIGHBOURS = 40
 LEAF = 800
 TREES = 4
+#: Vectors in a random block, which gives those far from all others neighbours too.
+MIXED = 64
+#: Vectors that every search looks at besides the query's own neighbours.
+ENTRIES = 16
 EDGES = "a bigint, b bigint, sim float"
 
 
@@ -113,7 +117,8 @@ def vertices(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _first_graph(nodes: DataFrame, keep: int) -> DataFrame:
-    bits = max(0, math.ceil(math.log2(max(1, nodes.count() / LEAF))))
+    n = nodes.count()
+    bits = max(0, math.ceil(math.log2(max(1, n / LEAF))))
 
     def sides(batches):
         for b in batches:
@@ -136,7 +141,8 @@ def _first_graph(nodes: DataFrame, keep: int) -> DataFrame:
                         yield np.repeat(ids[at:at + 512], n), ids[j].ravel(), np.take_along_axis(sim, j, 1).ravel()
         yield from _batches(rows(), ["a", "b", "sim"])
 
-    leaves = held(nodes.mapInArrow(sides, "leaf bigint, id bigint, vec binary"))
+    mixed = nodes.select((-1 - F.pmod(F.xxhash64("id"), F.lit(max(1, n // MIXED)))).alias("leaf"), "id", "vec")
+    leaves = held(nodes.mapInArrow(sides, "leaf bigint, id bigint, vec binary").unionByName(mixed))
     # a leaf with too many vectors is split at random, in each tree differently
     parts = lookup(leaves.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / (2 * LEAF)).alias("parts")))
     split = leaves.join(parts, "leaf").select(
@@ -172,7 +178,8 @@ def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, rounds: int =
            pool: int = 200) -> DataFrame:
     """(query, id, sim): the ``pool`` nearest vectors that greedy search finds for
     each vertex in ``queries`` (query). Each round opens the ``opened`` nearest
-    vectors of a query that aren't open yet."""
+    vectors of a query that aren't open yet. A few vectors that all searches share
+    lead out of a query's surroundings where these are far from it."""
 
     def ranked(batches):
         def rows():
@@ -186,6 +193,9 @@ def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, rounds: int =
 
     near = queries.select("query", F.col("query").alias("id"), F.lit(0.0).cast("float").alias("sim"),
                           F.lit(True).alias("open"), F.lit(False).alias("seen"))
+    entries = F.broadcast(nodes.select("id").orderBy(F.xxhash64("id")).limit(ENTRIES))
+    near = near.unionByName(queries.crossJoin(entries).where("id <> query").select(
+        "query", "id", F.lit(0.0).cast("float").alias("sim"), F.lit(False).alias("open"), F.lit(False).alias("seen")))
     for _ in range(rounds + 1):
         front = lookup(near.where("open").select("query", F.col("id").alias("center")), 500_000)
         more = graph.join(front, "center").select("query", "id", F.lit(False).alias("seen"))

@@ -207,10 +207,11 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
 
 
-def test_nearest_among_near_copies(spark):
+def test_nearest_among_near_copies_and_far_from_all(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal(64)
     x = (base + 0.01 * rng.standard_normal((1700, 64))).astype("f4")
+    x[0] = -base  # opposite to all others
     df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<float>")
     out = {}
     for r in neighbours.nearest(df, F.col("vec_id") % 50 == 0).collect():
