@@ -15,24 +15,56 @@ from collections.abc import Mapping
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Common licence notices as they stand in files and pages.
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+       "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+       "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_GNU = {"GPL-2.0": "General", "GPL-3.0": "General", "LGPL-2.0": "Library General", "LGPL-2.1": "Lesser General",
+        "LGPL-3.0": "Lesser General", "AGPL-3.0": "Affero General"}
+_NAMED = {"MIT": "MIT License", "BSD": "BSD License", "BSD-2-Clause": "BSD 2-Clause License",
+          "BSD-3-Clause": "BSD 3-Clause License", "ISC": "ISC License", "Zlib": "zlib License"}
+_VERSIONED = {"Apache-2.0": ("Apache License", "2.0"), "MPL-1.1": ("Mozilla Public License", "1.1"),
+              "MPL-2.0": ("Mozilla Public License", "2.0"), "EPL-1.0": ("Eclipse Public License", "1.0"),
+              "EPL-2.0": ("Eclipse Public License", "2.0"), "BSL-1.0": ("Boost Software License", "1.0")}
+
+
+def _version(name: str) -> str:
+    return name.split("-")[1].removesuffix(".0")
+
+
+#: Common licence notices as they stand in files and pages, one form a line.
 TEMPLATES = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    **{k: f"Released under the {name}." for k, name in _NAMED.items()},
+    **{k: f"Licensed under the {name}, Version {v}.\nLicensed under the {name} {v}." for k, (name, v) in _VERSIONED.items()},
+    **{k: f"This work is licensed under the GNU {name} Public License, version {_version(k)}.\n"
+          f"Licensed under the GNU {name} Public License v{_version(k)}." for k, name in _GNU.items()},
+    **{f"CC-{k}-{v}": f"Licensed under CC {k} {v}.\n"
+                      f"This work is licensed under a Creative Commons {name} {v} {where} License."
+       for k, name in _CC.items()
+       for v, where in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"))},
+    "CC0-1.0": "Licensed under CC0 1.0 Universal.",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
                 "and associated documentation files (the \"Software\"), to deal in the Software without "
                 "restriction, including without limitation the rights to use, copy, modify, merge, publish, "
                 "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
                 "Software is furnished to do so, subject to the following conditions:",
+    "BSD-text": "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                "provided that the following conditions are met:",
+    "ISC-text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+                "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
+                "in all copies.",
     "Apache-2.0-text": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
                        "file except in compliance with the License. You may obtain a copy of the License at",
-    "GPL-3.0-text": "This program is free software: you can redistribute it and/or modify it under the terms of "
-                    "the GNU General Public License as published by the Free Software Foundation, either version "
-                    "3 of the License, or (at your option) any later version.",
+    "MPL-2.0-text": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy "
+                    "of the MPL was not distributed with this file, You can obtain one at",
+    "Unlicense-text": "This is free and unencumbered software released into the public domain.",
+    **{f"{k}-text": f"This {'library' if k[0] == 'L' else 'program'} is free software: you can redistribute it and/or "
+                    f"modify it under the terms of the GNU {name} Public License as published by the Free Software "
+                    f"Foundation, either version {v} of the License, or (at your option) any later version."
+       for k, name in _GNU.items() for v in [_version(k)]},
 }
+#: Words that tell licences apart; a notice has just those of its template, in order.
+TELLING = re.compile(r"""v?\d+|mit|bsd|isc|zlib|apache|mozilla|eclipse|boost|gnu|general|lesser|affero|cc|cc0|nc|sa|nd
+                     |attribution|noncommercial|sharealike|noderivatives|noderivs|unencumbered""", re.X)
 WORD = re.compile(r"\w+")
 GRAM = 3
 WINDOW = 2
@@ -71,12 +103,18 @@ def align(template: list[str], words: list[str], band: int) -> tuple[int, int, i
     return n, first, last
 
 
+def telling(words: list[str]) -> list[str]:
+    return [w for w in words if TELLING.fullmatch(w)]
+
+
 class Index:
     """Fingerprints of templates and the places they have there."""
 
     def __init__(self, templates: Mapping[str, str]):
-        self.words = {name: [w.lower() for w in WORD.findall(text)] for name, text in templates.items()}
-        self.places: dict[tuple[str, ...], list[tuple[str, int]]] = defaultdict(list)
+        self.words = {(name, k): [w.lower() for w in WORD.findall(form)]
+                      for name, text in templates.items() for k, form in enumerate(text.split("\n"))}
+        self.telling = {form: telling(words) for form, words in self.words.items()}
+        self.places: dict[tuple[str, ...], list[tuple[tuple[str, int], int]]] = defaultdict(list)
         for name, words in self.words.items():
             for at, gram in fingerprints(words).items():
                 self.places[gram].append((name, at))
@@ -102,14 +140,14 @@ class Index:
                     continue
                 begin = max(0, start - band)
                 n, first, last = align(template, words[begin:start + len(template) + band], 2 * band)
-                if n >= least * len(template):
+                if n >= least * len(template) and telling(words[begin + first:begin + last + 1]) == self.telling[name]:
                     found.append((n, begin + first, begin + last, name))
                     end = begin + last
         kept = []
-        for n, first, last, name in sorted(found, key=lambda x: (-x[0], x[2] - x[1], x[1], x[3])):
+        for n, first, last, name in sorted(found, key=lambda x: (-x[0], len(self.words[x[3]]), x[2] - x[1], x[1], x[3])):
             if all(last < a or first > b for _, a, b, _ in kept):
                 kept.append((n, first, last, name))
-        return [{"license": name, "coverage": n / len(self.words[name]), "start": spans[first][0], "end": spans[last][1]}
+        return [{"license": name[0], "coverage": n / len(self.words[name]), "start": spans[first][0], "end": spans[last][1]}
                 for n, first, last, name in sorted(kept, key=lambda x: x[1])]
 
 

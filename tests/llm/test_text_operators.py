@@ -135,6 +135,27 @@ def test_license_notices_with_spans(spark):
     assert text[hit.start:hit.end] == "Licensed under the Apache  License, version 2.0"
 
 
+@pytest.mark.parametrize("text, names", [
+    ("Released under the BSD License.", ["BSD"]), ("Released under the House License.", []),
+    ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]), ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"]),
+    ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("This work is licensed under the GNU Lesser General Public License, version 2.1.", ["LGPL-2.1"]),
+    ("Licensed under the GNU Affero General Public License v3.", ["AGPL-3.0"]),
+    ("Licensed under the Mozilla Public License, Version 2.0.", ["MPL-2.0"]),
+    ("Licensed under the Apache License, Version 1.1.", []),
+    ("This project is licensed under the MIT License.", ["MIT"]),
+])
+def test_sibling_licenses_are_told_apart(text, names):
+    assert [hit["license"] for hit in licenses.Index(licenses.TEMPLATES).find(text, 0.8)] == names
+
+
+def test_each_template_is_found_as_itself():
+    index = licenses.Index(licenses.TEMPLATES)
+    for name, forms in licenses.TEMPLATES.items():
+        for form in forms.split("\n"):
+            assert [(hit["license"], hit["coverage"]) for hit in index.find(form, 0.8)] == [(name, 1.0)]
+
+
 def test_quotes_make_conversations(spark):
     # made-up messages for the test
     rows = [(1, 1, 11, "Hello there"), (1, 2, 12, "> hello there\n\nFine day"), (1, 3, 13, ">> Hello there\n> Fine  day!\nYes"),
