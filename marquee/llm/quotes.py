@@ -1,9 +1,9 @@
 """Reply-ordered conversations from messages that quote each other.
 
-Quoted lines start with ``>`` signs, one for each level. Quoted passages are
-normalised and hashed, and joined to the message that first said the same
-within a channel; the message quoted at the lowest level is the one replied
-to. Following these links gives each message its conversation and depth.
+Quoted lines start with ``>`` signs, one for each level. Quoted passages and
+their parts are normalised and hashed, and joined to the message that first
+said the same within a channel. Of the messages quoted at the lowest level, the
+one that most of the quoted words come from is the one replied to. Following these links gives each message its conversation and depth.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from marquee.llm.common import held
 
+#: Words that a line needs to count by itself; shorter ones are said by many.
+LINE_WORDS = 4
 QUOTED = re.compile(r"((?:[ \t]*>)+)[ \t]?(.*)", re.S)
 
 
@@ -37,29 +39,45 @@ def split_quotes(text: str | None) -> tuple[str, list[tuple[int, str]]]:
     return "\n".join(own).strip(), [(n, "\n".join(x)) for n, x in passages]
 
 
-def passage_hash(text: str) -> int | None:
-    """Equal for passages that differ in case, punctuation or white space only."""
-    said = " ".join(re.findall(r"\w+", text.lower()))
-    return xxhash.xxh3_64_intdigest(said) - (1 << 63) if said else None
+def part_hashes(text: str) -> dict[int, int]:
+    """Number of words by hash, of a passage, its paragraphs, lines and pairs of
+    neighbouring lines. Hashes are equal for parts that differ in case,
+    punctuation or white space only."""
+    found = {}
+
+    def add(words: list[str], least: int = 1) -> None:
+        if len(words) >= least:
+            found[xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63)] = len(words)
+
+    whole = []
+    for paragraph in re.split(r"\n\s*\n", text.lower()):
+        lines = [w for line in paragraph.split("\n") if (w := re.findall(r"\w+", line))]
+        for k, line in enumerate(lines):
+            add(line, LINE_WORDS)
+            add(line + lines[k + 1] if k + 1 < len(lines) else [], LINE_WORDS)
+        add([w for line in lines for w in line])
+        whole += [w for line in lines for w in line]
+    add(whole)
+    return found
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
     def parsed(batches):
         for b in batches:
             both = [split_quotes(t.as_py()) for t in b.column("text")]
-            # a reply may quote a whole message or some of its paragraphs
-            said = [sorted({h for p in [own, *re.split(r"\n\s*\n", own)] if (h := passage_hash(p)) is not None})
-                    for own, _ in both]
-            quoted = [[{"level": n, "hash": h} for n, p in found if (h := passage_hash(p)) is not None] for _, found in both]
+            # a reply may quote a whole message, some of its paragraphs or some lines
+            said = [sorted(part_hashes(own)) for own, _ in both]
+            quoted = [[{"level": n, "hash": h, "words": w} for n, h, w in sorted(
+                {(n, h, w) for n, p in found for h, w in part_hashes(p).items()})] for _, found in both]
             yield pa.record_batch([
                 *(b.column(c) for c in ("channel", "sent", "message")), pa.array([own for own, _ in both], pa.string()),
                 pa.array(said, pa.list_(pa.int64())),
-                pa.array(quoted, pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64())]))),
+                pa.array(quoted, pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("words", pa.int32())]))),
             ], names=["channel", "sent", "message", "own", "said", "quoted"])
 
     return messages.select("channel", "sent", "message", "text").mapInArrow(
         parsed, "channel bigint, sent bigint, message bigint, own string, said array<bigint>, "
-                "quoted array<struct<level: int, hash: bigint>>")
+                "quoted array<struct<level: int, hash: bigint, words: int>>")
 
 
 def conversations(messages: DataFrame) -> DataFrame:
@@ -78,9 +96,10 @@ def conversations(messages: DataFrame) -> DataFrame:
     first = (parsed.select("channel", F.explode("said").alias("hash"), place.alias("origin"))
              .groupBy("channel", "hash").agg(F.min("origin").alias("origin")).withColumnRenamed("channel", "_channel"))
     quotes = parsed.select("channel", place.alias("place"), F.explode("quoted").alias("q")).select("channel", "place", "q.*")
-    later = F.struct((-F.col("level")).alias("near"), "origin")
+    later = F.struct((-F.col("level")).alias("near"), "shared", "origin")
     parents = (quotes.join(first, F.col("channel").eqNullSafe(F.col("_channel")) & (quotes.hash == first.hash))
                .where("origin < place")
+               .groupBy("place", "level", "origin").agg(F.sum("words").alias("shared"))
                .groupBy(F.col("place.message").alias("message")).agg(F.max(later).alias("p"))
                .select("message", F.col("p.origin.message").alias("parent")))
     # each round doubles how far up a message has followed its parents

@@ -156,6 +156,18 @@ def test_each_template_is_found_as_itself():
             assert [(hit["license"], hit["coverage"]) for hit in index.find(form, 0.8)] == [(name, 1.0)]
 
 
+def test_quotes_of_parts(spark):
+    # made-up messages for the test
+    first = "The first paragraph is here\n\nA second one follows it\nand has another line\nthen ends with this\n\nThe third one closes"
+    rows = [(1, 1, 11, first), (1, 2, 12, "> The first paragraph is here\n>\n> A second one follows it\n> and has another line\n"
+                                         "> then ends with this\nTwo of three"),
+            (1, 3, 13, "> and has another line\n> then ends with this\nSome lines"),
+            (1, 4, 14, "and has another line\nbut a different end"),
+            (1, 5, 15, "> and has another line\n> but a different end\nFrom the later one")]
+    out = quotes.conversations(spark.createDataFrame(rows, "channel long, sent long, message long, text string")).collect()
+    assert {r.message: r.parent for r in out} == {11: None, 12: 11, 13: 11, 14: None, 15: 14}
+
+
 def test_quotes_make_conversations(spark):
     # made-up messages for the test
     rows = [(1, 1, 11, "Hello there"), (1, 2, 12, "> hello there\n\nFine day"), (1, 3, 13, ">> Hello there\n> Fine  day!\nYes"),
