@@ -69,6 +69,8 @@ def stitch(parts: list[tuple[int, str, list[int]]], pattern: str) -> Iterator[st
         shift = later - start
         # the last two ends of a chunk may differ from those of the whole text
         common = set(ends[:-2]).intersection(e + shift for e in its if e + shift >= begin)
+        # white space at the end of a piece is split differently from white space before a word
+        common = {e for e in common if not part[e - 1].isspace()}
         if common:
             at = min(common)
             yield part[begin:at]

@@ -117,6 +117,13 @@ def test_tokens_equal_the_library(spark, docs):
     assert got == want
 
 
+def test_pieces_split_as_the_whole_text_after_a_blank_line():
+    text = "a" * 8 + "\n\n" + "more words here and there"
+    parts = [(start, part, tokens.boundaries(part, tokens.PATTERN)) for start, part in tokens.cut(text, 10, 12)]
+    split = tokens.splitter(tokens.PATTERN).findall
+    assert [w for piece in tokens.stitch(parts, tokens.PATTERN) for w in split(piece)] == split(text)
+
+
 def test_repeated_runs_go_but_for_the_first(spark):
     passage = prose(1, 60)
     rows = [(1, f"one line\n{passage}\nan end"), (2, f"other\n{passage}\nlast"), (3, prose(2, 60)), (4, None), (5, ""),
