@@ -42,17 +42,16 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     out = out.withColumns({
         "_windows": F.expr("""transform(if(size(_words) >= 3, sequence(0, size(_words) - 3), array()),
             i -> xxhash64(_words[i], _words[i + 1], _words[i + 2]))"""),
-        "_at": F.expr("(1L << 28) - 1"),
     })
     out = out.withColumn("_keys", F.expr("""if(size(array_distinct(_windows)) < size(_windows),
-        sort_array(transform(_windows, (h, i) -> shiftleft(h, 28) | i)), cast(array() as array<bigint>))"""))
-    same = """(shiftright({a}, 28) = shiftright({b}, 28)
-        and _words[int({a} & _at)] = _words[int({b} & _at)]
-        and _words[int({a} & _at) + 1] = _words[int({b} & _at) + 1]
-        and _words[int({a} & _at) + 2] = _words[int({b} & _at) + 2])"""
+        sort_array(transform(_windows, (h, i) -> struct(h as hash, i as at))), cast(array() as array<struct<hash: bigint, at: int>>))"""))
+    same = """({a}.hash = {b}.hash
+        and _words[{a}.at] = _words[{b}.at]
+        and _words[{a}.at + 1] = _words[{b}.at + 1]
+        and _words[{a}.at + 2] = _words[{b}.at + 2])"""
     out = out.withColumn("_hits", F.expr(f"""sort_array(transform(filter(_keys, (x, i) ->
         (i > 0 and {same.format(a='x', b='_keys[i - 1]')})
-        or (i < size(_keys) - 1 and {same.format(a='x', b='_keys[i + 1]')})), x -> x & _at))"""))
+        or (i < size(_keys) - 1 and {same.format(a='x', b='_keys[i + 1]')})), x -> x.at))"""))
     counts = {
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),

@@ -54,6 +54,13 @@ def test_quality_counts_and_rules(spark, docs):
     assert all(r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words) for r in found)
 
 
+def test_repeats_count_whatever_stands_between(spark):
+    # the hashes of the two different windows agree in their low 36 bits
+    text = "one two w214944 x one two w1257171 y one two w214944"
+    (row,) = quality.with_counts(spark.createDataFrame([(text,)], "text string")).collect()
+    assert row.n_repeat_words == 6
+
+
 def test_quality_rejects_what_is_unusual_for_its_source(spark):
     rows = [(k, prose(k, 100), "en", "plain", 1) for k in range(150)]
     rows += [(200 + k, prose(k, 100).replace(" ", "# "), "en", "marked", 1) for k in range(150)]
