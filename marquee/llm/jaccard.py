@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.common import held, lookup
+from marquee.llm.common import held, lookup, mixed, word_hashes
 from marquee.operators.graph import component_labels
 
 BITS = 1024
@@ -33,44 +33,19 @@ BLOCK = 250_000
 #: Sets that share a cell are sifted in blocks of this many.
 SIFTED = 8192
 
-_RANDOM = np.random.default_rng(7)
-_BYTES = _RANDOM.integers(1, 1 << 63, 256, np.uint64)
-_PLACES = _RANDOM.integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, *range(9, 14)]] = True
-_BYTES[_SPACE] = 0
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each word, A-Z lower-cased."""
-    b = np.frombuffer((text or "").encode().lower(), np.uint8)
-    space = np.concatenate([[True], _SPACE[b], [True]])
-    starts = np.flatnonzero(space[:-2] & ~space[1:-1])
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    sizes = np.flatnonzero(~space[1:-1] & space[2:]) + 1 - starts
-    # white space counts as nothing, so a word's sum may run on to the next word
-    place = (np.arange(len(b) - starts[0]) - np.repeat(starts, np.diff(starts, append=len(b))) + starts[0]).astype(np.uint8)
-    total = np.add.reduceat(_BYTES.take(b[starts[0]:]) * _PLACES.take(place), starts - starts[0])
-    return _mixed(total + sizes.astype(np.uint64))
+_PLACES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 
 
 def shingles(text: str | None, n: int) -> np.ndarray:
-    """The sorted set of hashed n-word shingles; a shorter text is one shingle."""
-    w = word_hashes(text)
+    """The sorted set of hashed n-word shingles, A-Z lower-cased; a shorter text is one shingle."""
+    w = word_hashes((text or "").encode().lower())
     if not len(w):
         return w
     n = min(n, len(w))
     total = np.full(len(w) - n + 1, n, np.uint64)
     for k in range(n):
         total += w[k:len(w) - n + 1 + k] * _PLACES[k]
-    total = np.sort(_mixed(total))
+    total = np.sort(mixed(total))
     return total[np.concatenate([[True], total[1:] != total[:-1]])]
 
 
@@ -112,13 +87,13 @@ def cell_keys(found: np.ndarray, percent: int) -> np.ndarray:
         if cells - len(starts) > spare:
             empty = np.setdiff1d(np.arange(cells, dtype=np.uint64), at)
             value, at = np.concatenate([value, np.zeros(len(empty), np.uint64)]), np.concatenate([at, empty])
-        keys.append(_mixed(value + _mixed(at * np.uint64(1 << 20) + np.uint64(band))))
+        keys.append(mixed(value + mixed(at * np.uint64(1 << 20) + np.uint64(band))))
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
 def set_id(found: np.ndarray) -> int:
     """A number for the whole set."""
-    return int(_mixed(_mixed(found + np.uint64(11)).sum(keepdims=True) + np.uint64(len(found))).view(np.int64)[0])
+    return int(mixed(mixed(found + np.uint64(11)).sum(keepdims=True) + np.uint64(len(found))).view(np.int64)[0])
 
 
 def bit_sketch(found: np.ndarray) -> bytes:

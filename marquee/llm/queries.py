@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import jaccard, language, licenses, line_runs, mixing, neighbours, quality, tokens, url_filter
+from marquee.llm import (jaccard, language, licenses, line_runs, mixing, neighbours, quality, tokens, url_filter,
+                         vector_codes, whitening, word_windows)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +65,22 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     return neighbours.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def vector_code_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of 16 bytes for every vector, and how far it is from the vector."""
+    return vector_codes.encode(_table(spark, tables_dir, "embeddings"))
+
+
+def unrepeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document an earlier one has in a passage of 50 or
+    more, and a digest of the others."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return word_windows.drop_repeated_windows(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's first 32 whitened components; ``deviation`` is NULL beyond 64 bits."""
+    out = whitening.whiten(_table(spark, tables_dir, "embeddings"))
+    return out.withColumn("deviation", F.col("deviation").try_cast("bigint"))
