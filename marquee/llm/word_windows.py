@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import held, mixed, word_hashes
+from marquee.llm.common import mixed, word_hashes
 
 WINDOW = 50
 #: Windows that a task settles at a time, and bytes of text whose windows share a part.
@@ -55,11 +55,11 @@ def _settled(ids: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return order[new], order[ids[order] > ids[least]]
 
 
-def _lists(values: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """Values with equal neighbouring keys as one list each, and its key."""
-    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
-    offsets = pa.array(np.append(starts, len(key)).astype(np.int32))
-    return key[starts], pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int64)))
+def _lists(windows: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The parts in ``part``, which is sorted, and the windows of each as a list."""
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    offsets = pa.array(np.append(starts, len(part)).astype(np.int32))
+    return part[starts], pa.ListArray.from_arrays(offsets, pa.array(windows.view(np.int64)))
 
 
 def repeated_windows(docs: DataFrame, length: int = WINDOW) -> DataFrame:
@@ -112,15 +112,13 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW) -> DataFrame:
         for (_, settled), group in groupby(rows(batches), key=lambda r: r[0]):
             ids, windows = (np.concatenate(x) for x in list(zip(*group))[1:])
             later = np.arange(len(ids)) if settled else _settled(ids, windows)[1]
-            later = later[np.argsort(ids[later], kind="stable")]
-            who, lists = _lists(windows[later], ids[later])
-            yield pa.record_batch([pa.array(who), lists], names=["_id", "windows"])
+            yield pa.record_batch([pa.array(ids[later]), pa.array(windows[later].view(np.int64))], names=["_id", "window"])
 
     texts = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("_id"), F.col("text").cast("binary").alias("text"))
     sent = (texts.where("text is not null").mapInArrow(dealt, "part int, settled boolean, windows array<bigint>, ids binary")
             .repartition("part").sortWithinPartitions("part", "settled"))
-    return (sent.mapInArrow(matched, "_id bigint, windows array<bigint>")
-            .groupBy("_id").agg(F.flatten(F.collect_list("windows")).alias("windows")))
+    return (sent.mapInArrow(matched, "_id bigint, window bigint")
+            .groupBy("_id").agg(F.collect_list("window").alias("windows")))
 
 
 def kept_words(text: bytes, repeated: np.ndarray, length: int) -> tuple[list[bytes], int]:
@@ -161,7 +159,7 @@ def drop_repeated_windows(docs: DataFrame, length: int = WINDOW) -> DataFrame:
             yield pa.record_batch([b.column("_row"), *new], names=["_row", "_text", "_n_words", "_n_removed"])
 
     others = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
-    marks = held(repeated_windows(docs, length)).withColumnRenamed("windows", "_windows")
+    marks = repeated_windows(docs, length).withColumnRenamed("windows", "_windows")
     rows = docs.select(F.struct(*others).alias("_row"), F.coalesce("doc_id", F.lit(_LAST)).alias("_id"),
                        F.col("text").cast("binary").alias("_text"))
     joined = rows.join(marks, "_id", "left").select("_row", "_text", "_windows")
