@@ -100,14 +100,6 @@ def table_overwrite(df: DataFrame, uri: str, fmt: str = "parquet",
     publish_atomic(df.sparkSession, {"data": df}, uri, fmt, max_records_per_file=max_records_per_file)
 
 
-def table_append(df: DataFrame, uri: str, fmt: str = "parquet",
-                 max_records_per_file: int | None = None) -> None:
-    writer = df.write.mode("append").format(fmt)
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.save(uri)
-
-
 def publish_tables(tables: Mapping[str, DataFrame], root: str, fmt: str = "parquet") -> dict:
     """Write a name-to-DataFrame mapping under ``root`` and publish all of it
     at once; returns the manifest."""
@@ -195,70 +187,3 @@ def table_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-# --- bucketed tables with partial rewrites -------------------------------------------
-#
-# A keyed table is split into hash buckets of its key; each bucket is a folder.
-# A merge rewrites only the buckets its input touches, in one job, and
-# publishes a manifest that points at the new folders for those buckets and at
-# the previous folders for all others.
-
-def _bucket_name(table: str, b: int) -> str:
-    return f"{table}/bucket={b:05d}"
-
-
-def merge_bucketed(spark: SparkSession, root: str, incoming: DataFrame, key: str,
-                   reduce, derived=None, buckets: int = 64, fmt: str = "parquet") -> dict:
-    """Merge ``incoming`` rows into the bucketed table ``current`` under ``root``.
-
-    ``reduce(df)`` turns the touched buckets' stored rows plus the incoming
-    rows into their new contents (for example the newest version per key) and
-    must keep ``incoming``'s columns. ``derived`` maps table names to
-    functions of the reduced rows (which carry a ``_bucket`` column that the
-    result must keep), stored in the same buckets. Only touched buckets are
-    rewritten, all in one job per table; the number of touched buckets is at
-    most ``buckets``.
-    """
-    from pyspark.sql import functions as F
-    root = root.rstrip("/")
-    manifest = current_publication(spark, root)
-    previous = manifest["tables"] if manifest else {}
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    touched = sorted(r["_bucket"] for r in
-                     incoming.select(bucket.alias("_bucket")).distinct().collect())
-    if not touched:
-        return manifest or {}
-    old = [previous[_bucket_name("current", b)] for b in touched
-           if _bucket_name("current", b) in previous]
-    rows = incoming
-    if old:
-        rows = spark.read.schema(incoming.schema).format(fmt).load(old).unionByName(incoming)
-    reduced = reduce(rows).withColumn("_bucket", bucket)
-    outputs = {"current": reduced}
-    for name, fn in (derived or {}).items():
-        outputs[name] = fn(reduced)
-    nums = _manifest_numbers(spark, root)
-    number = (nums[-1] + 1) if nums else 1
-    generation = f"gen-{number:010d}-{uuid.uuid4().hex[:8]}"
-    tables = dict(previous)
-    for name, df in outputs.items():
-        target = f"{root}/{generation}/{name}"
-        df.write.mode("errorifexists").format(fmt).partitionBy("_bucket").save(target)
-        for b in touched:
-            tables[_bucket_name(name, b)] = f"{target}/_bucket={b}"
-    manifest = {"number": number, "generation": generation, "format": fmt, "tables": tables,
-                "buckets": buckets}
-    write_text(spark, f"{root}/{MANIFESTS}/{number:010d}.json", json.dumps(manifest))
-    return manifest
-
-
-def read_bucketed(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
-    """All buckets of a bucketed table (empty with ``schema`` if none)."""
-    manifest = current_publication(spark, root.rstrip("/"))
-    paths = sorted(p for n, p in (manifest["tables"].items() if manifest else [])
-                   if n.startswith(f"{table}/bucket="))
-    existing = [p for p in paths if path_exists(spark, p)]
-    if not existing:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).format(manifest["format"]).load(existing)

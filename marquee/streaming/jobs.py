@@ -88,10 +88,8 @@ def stream_current_movies(spark: SparkSession, movies_path: str, state_root: str
                           checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the newest version per movie_id as files stream in, in any order.
 
-    Each micro-batch is merged into the stored, bucketed current table; the
-    merge keeps the newest version per movie and is idempotent, so a batch
-    replayed after a restart changes nothing, and only buckets holding
-    arriving movies are rewritten.
+    Each micro-batch is merged into the stored current table, which adds only
+    the batch's own rows; merging a batch again after a restart changes nothing.
     """
     def each(batch, batch_id):
         merge_current_movies(spark, batch, state_root)
