@@ -129,28 +129,35 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     return state.select("vertex", "rank")
 
 
-def label_propagation(members: DataFrame, vertex: str = "vertex", group: str = "group",
-                      iterations: int = 5) -> DataFrame:
+def label_propagation(members: DataFrame, vertex: str = "vertex", group: str = "group") -> DataFrame:
     """Community labels by label propagation over shared groups.
 
     A group takes the most common label among its vertices, then each vertex
     takes the most common label among its groups; ties are broken by a hash
-    of (label, key, iteration), so a low id does not win every tie. Repeated
+    of (label, key), so a low id does not win every tie. Repeated
     collaboration therefore pulls people into one community. Every
     step is a grouped count followed by a grouped arg-max, so no vertex pairs
-    are listed. Runs a fixed number of iterations, checkpointing each.
+    are listed. Runs until the labels settle or return to an earlier state,
+    which a digest of all labels tells.
     """
     checkpoint_root(members.sparkSession)
     m = members.select(F.col(vertex).alias("v"), F.col(group).alias("g")).distinct().checkpoint()
     labels = m.select("v").distinct().withColumn("label", F.col("v")).checkpoint()
 
-    def most_common(df, key, value, step):
+    def most_common(df, key, value):
         counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("n"))
-        tie = F.xxhash64(F.col(value), F.col(key), F.lit(step))
+        tie = F.xxhash64(F.col(value), F.col(key))
         best = F.min(F.struct((-F.col("n")).alias("neg"), tie.alias("tie"), F.col(value).alias("lab")))
         return counted.groupBy(key).agg(best.alias("b")).select(key, F.col("b.lab").alias(value))
 
-    for step in range(iterations):
-        group_labels = most_common(m.join(labels, "v"), "g", "label", 2 * step)
-        labels = most_common(m.join(group_labels, "g"), "v", "label", 2 * step + 1).checkpoint()
+    def digest(df):
+        # two sums of hashes, each cut to 40 bits so that no sum overflows
+        parts = [F.sum(F.pmod(F.xxhash64("v", "label", F.lit(k)), F.lit(1 << 40))) for k in range(2)]
+        return tuple(df.agg(*parts).first())
+
+    seen = set()
+    while (state := digest(labels)) not in seen:
+        seen.add(state)
+        group_labels = most_common(m.join(labels, "v"), "g", "label")
+        labels = most_common(m.join(group_labels, "g"), "v", "label").checkpoint()
     return labels.select(F.col("v").alias(vertex), F.col("label").alias("community"))

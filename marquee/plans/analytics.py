@@ -19,14 +19,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.conversions import release_year
+from marquee.functions.json import ID_NAME_ELEMENT, parse_json_array
 from marquee.operators.columns import strip_ws
+from marquee.operators.distribution import counted_values, exact_median
 from marquee.operators.ranking import global_dense_rank
 from marquee.plans.current import (
     current_child,
     current_child_with_facts,
     current_credits_child,
     current_movie_facts,
+    current_movie_rows,
 )
+from marquee.plans.silver import movies_columns
 from marquee.sources import bronze
 
 # Prolific people present at every catalog size, used as default parameters.
@@ -101,12 +105,14 @@ def _genres_with(movies: DataFrame, facts, by_name_only: bool = False) -> DataFr
 
 
 def revenue_by_genre_df(movies: DataFrame) -> DataFrame:
-    return (_genres_with(movies, ["revenue"])
-                  .groupBy("genre_id", "genre_name")
-                  .agg(F.count(F.lit(1)).alias("movies"),
-                       F.sum("revenue").alias("total_revenue"),
-                       F.avg("revenue").alias("mean_revenue"),
-                       F.median("revenue").alias("median_revenue")))
+    """Movies and revenue per genre, from counts of equal revenues: these are sorted
+    into ranges for the exact median, and sums come from them as well."""
+    keys = ["genre_id", "genre_name"]
+    counted = counted_values(_genres_with(movies, ["revenue"]), keys, "revenue")
+    known = F.sum(F.when(F.col("revenue").isNotNull(), F.col("n")))
+    totals = counted.groupBy(*keys).agg(F.sum("n").alias("movies"), F.sum(F.col("revenue") * F.col("n")).alias("total_revenue"),
+                                        (F.sum(F.col("revenue") * F.col("n")) / known).alias("mean_revenue"))
+    return totals.join(exact_median(counted, keys, "revenue").withColumnRenamed("median", "median_revenue"), keys, "left")
 
 
 def revenue_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,6 +133,54 @@ def revenue_by_release_period(spark: SparkSession, tables_dir: str) -> DataFrame
     return revenue_by_release_period_df(bronze.bronze_movies(spark, tables_dir))
 
 
+def revenue_by_year_or_month_df(movies: DataFrame) -> DataFrame:
+    """Revenue by release year and, over all years together, by month: each movie
+    counts once in either, in one aggregation."""
+    facts = current_movie_facts(movies, ["movie_id", "release_date", "revenue"]).where(F.col("release_date").isNotNull())
+    periods = F.array(F.struct(F.lit("year").alias("grain"), release_year("release_date").alias("period")),
+                      F.struct(F.lit("month").alias("grain"), F.month("release_date").cast("int").alias("period")))
+    return (facts.select("revenue", F.inline(periods)).groupBy("grain", "period")
+                 .agg(F.count(F.lit(1)).alias("movies"), F.sum("revenue").alias("total_revenue"),
+                      F.avg("revenue").alias("mean_revenue")))
+
+
+def revenue_by_year_or_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue_by_year_or_month_df(bronze.bronze_movies(spark, tables_dir))
+
+
+def release_competition_df(movies: DataFrame, days: int = 14) -> DataFrame:
+    """Per movie, the films that share a genre and came out within ``days`` of it.
+
+    Films are counted, never paired. Those that share any genre number: the sum over
+    all subsets of the movie's genres of the films that have the whole subset, added
+    for subsets of odd size and subtracted for even ones. So each rival counts once
+    however many genres it shares. Films are summed up per subset and release date first.
+    """
+    names = F.array_sort(F.array_distinct(F.filter(F.transform(
+        parse_json_array("genres", ID_NAME_ELEMENT), lambda e: e["name"]), lambda n: n.isNotNull())))
+    rows = current_movie_rows(movies, ["budget", "release_date", "revenue", "genres"]).select(
+        *movies_columns(("movie_id", "budget", "release_date", "revenue")), F.coalesce(names, F.array().cast("array<string>")).alias("names"))
+    rows = rows.where(F.col("release_date").isNotNull())
+    # all non-empty subsets: each genre doubles what the ones before it gave
+    subsets = F.aggregate("names", F.array(F.array().cast("array<string>")),
+                          lambda found, g: F.concat(found, F.transform(found, lambda s: F.array_append(s, g))))
+    each = rows.select("movie_id", "release_date", "budget", F.explode(F.filter(subsets, lambda s: F.size(s) > 0)).alias("subset"))
+    dated = each.groupBy("subset", "release_date").agg(F.count(F.lit(1)).alias("films"), F.sum("budget").alias("sum"))
+    near = Window.partitionBy("subset").orderBy(F.unix_date("release_date")).rangeBetween(-days, days)
+    around = dated.select("subset", "release_date", F.sum("films").over(near).alias("films"), F.sum("sum").over(near).alias("sum"))
+    sign = F.when(F.size("subset") % 2 == 1, 1).otherwise(-1)
+    counted = each.join(around, ["subset", "release_date"]).groupBy("movie_id").agg(
+        F.sum(sign * F.col("films")).alias("films"), F.sum(sign * F.coalesce("sum", F.lit(0.0))).alias("sum"))
+    # the movie itself is among the films around it
+    return rows.join(counted, "movie_id", "left").select(
+        "movie_id", "release_date", "revenue", F.coalesce(F.col("films") - 1, F.lit(0)).cast("bigint").alias("rivals"),
+        F.coalesce(F.col("sum") - F.coalesce("budget", F.lit(0.0)), F.lit(0.0)).alias("rival_budget"))
+
+
+def release_competition(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
+    return release_competition_df(bronze.bronze_movies(spark, tables_dir), days)
+
+
 def revenue_by_company_df(movies: DataFrame) -> DataFrame:
     """Companies ranked by the total revenue of their current movies."""
     comp = current_child_with_facts(movies, "production_companies", ["revenue"])

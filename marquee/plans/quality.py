@@ -7,7 +7,7 @@ report is one scan and at most one shuffle of small keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.conversions import utc_day
@@ -130,14 +130,24 @@ def quarantine_reasons_df(movies: DataFrame) -> DataFrame:
                   .select("id", "source_file", "extracted_at", "f.reason", "f.json_column"))
 
 
-def clean_movies_df(movies: DataFrame) -> DataFrame:
-    """Movie deliveries with no quarantine reason; these continue to silver."""
+def _fails() -> Column:
+    """Whether a movie delivery has a quarantine reason."""
     bad = F.col("id").isNull() | (F.col("release_date").isNotNull()
                                    & parse_date("release_date").isNull())
     for c in bronze.MOVIES_JSON_COLUMNS:
         n = cell_element_count(parse_json_array(c, JSON_ELEMENTS[c]))
         bad = bad | (F.col(c).isNotNull() & (F.col(c) != "[]") & (n == 0))
-    return movies.where(~bad)
+    return bad
+
+
+def clean_movies_df(movies: DataFrame) -> DataFrame:
+    """Movie deliveries with no quarantine reason; these continue to silver."""
+    return movies.where(~_fails())
+
+
+def failing_movies_df(movies: DataFrame) -> DataFrame:
+    """Movie deliveries with a quarantine reason, as they came."""
+    return movies.where(_fails())
 
 
 def release_date_rejects_df(movies: DataFrame) -> DataFrame:

@@ -66,6 +66,8 @@ COUNTRY_CODES_SCHEMA = T.StructType([
 SCHEMAS = {
     "bronze_movies": MOVIES_SCHEMA,
     "bronze_credits": CREDITS_SCHEMA,
+    "archive_movies": MOVIES_SCHEMA,
+    "archive_credits": CREDITS_SCHEMA,
     "csv_drops": CSV_DROPS_SCHEMA,
     "language_codes": LANGUAGE_CODES_SCHEMA,
     "country_codes": COUNTRY_CODES_SCHEMA,
@@ -109,6 +111,15 @@ def bronze_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "bronze_credits")
 
 
+def archive_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The back catalog of older films, in the form of bronze_movies."""
+    return read_table(spark, tables_dir, "archive_movies")
+
+
+def archive_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "archive_credits")
+
+
 def csv_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "csv_drops")
 

@@ -181,3 +181,14 @@ def test_sample_is_reproducible_and_balanced(spark, medium_dir):
     for lang, n in sizes.items():
         k = kept.get(lang, 0)
         assert abs(k - n * f) <= 3 * math.sqrt(n * f * (1 - f)) + 1
+
+
+def test_communities_run_until_labels_settle(spark):
+    """Labels travel along chains of people who share films two by two, longer than a few steps reach."""
+    from marquee.operators.graph import label_propagation
+    rows = [(p, f"{c}-{g}") for c in range(3) for g in range(40) for p in (1000 * c + g, 1000 * c + g + 1)]
+    df = spark.createDataFrame(rows, "vertex long, group string")
+    found = {r.vertex: r.community for r in label_propagation(df).collect()}
+    again = {r.vertex: r.community for r in label_propagation(df.repartition(5)).collect()}
+    assert len(found) == 123 and found == again
+    assert all(found[v] // 1000 == v // 1000 for v in found)  # no label crosses to another chain

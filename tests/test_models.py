@@ -38,3 +38,14 @@ def test_directors_are_not_offered_actors_they_know(spark):
     known = {(d, a) for d, cast in casts for a in cast}
     every = models.cast_recommendation_df(credits, k=4).collect()
     assert not known & {(r.director_id, r.actor_id) for r in every}
+
+
+def test_hits_of_the_back_catalog_are_predictable(spark, medium_dir):
+    (row,) = models.hit_classifier(spark, medium_dir).collect()
+    assert row.train_rows > 3 * row.test_rows > 0 and 0 < row.positive_share < 1 and row.test_auc >= 0.65
+
+
+def test_vocabularies_keep_every_value(spark):
+    bags = spark.range(300_000).selectExpr("array('v' || id) AS b")
+    stage = models._feature_stages([], ["b"], [])[0]
+    assert len(stage.fit(bags).vocabulary) == 300_000
