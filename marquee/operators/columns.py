@@ -62,6 +62,6 @@ def limit_rows(df: DataFrame, n: int, order_by: Sequence[str | Column] | None =
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Trim all white space (not only spaces) at both ends."""
+    """Trim white space of any alphabet (not only spaces) at both ends."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")

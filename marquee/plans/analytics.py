@@ -29,6 +29,9 @@ from marquee.plans.current import (
     current_credits_child,
     current_movie_facts,
     current_movie_rows,
+    current_people,
+    directors,
+    people_ids,
 )
 from marquee.plans.silver import movies_columns
 from marquee.sources import bronze
@@ -43,20 +46,12 @@ def _fold(c):
     return F.lower(strip_ws(c))
 
 
-def _people(cast: DataFrame, id_name: str = "person_id") -> DataFrame:
-    """Distinct (movie, person) of a current cast, keyed by the partitioned movie id."""
-    return (cast.where(F.col("id").isNotNull())
-                .select("movie_key", "movie_id", F.col("id").alias(id_name)).distinct())
-
-
 # --- top grossing -----------------------------------------------------------
 
 def top_grossing_for_actor_df(movies: DataFrame, credits: DataFrame, name: str,
                               k: int = 1) -> DataFrame:
     """The ``k`` highest-revenue current movies whose current cast lists ``name``."""
-    cast = current_credits_child(credits, "cast")
-    hits = (cast.where(_fold("name") == _fold(F.lit(name)))
-                .select("movie_id").distinct())
+    hits = current_people(credits, "cast", ["name"], lambda e: _fold(e["name"]) == _fold(F.lit(name)))
     facts = current_movie_facts(movies, ["movie_id", "title", "revenue"])
     return (facts.join(hits, "movie_id", "left_semi")
                  .orderBy(F.desc_nulls_last("revenue"), F.asc("movie_id"))
@@ -76,7 +71,7 @@ def top_grossing_per_actor_df(movies: DataFrame, credits: DataFrame) -> DataFram
     best movie (ties by movie_id) while counting films, with map-side partial
     aggregation for prolific people.
     """
-    people = _people(current_credits_child(credits, "cast")).drop("movie_id")
+    people = people_ids(credits).drop("movie_id")
     facts = current_movie_facts(movies, ["movie_id", "title", "revenue"], key=True)
     joined = people.join(facts, "movie_key")
     best = F.min(F.when(F.col("revenue").isNotNull(),
@@ -326,22 +321,15 @@ def weighted_rating_ranking(spark: SparkSession, tables_dir: str, n: int = 250)
 
 # --- crew and cast collaboration ------------------------------------------------
 
-def _directors(crew: DataFrame) -> DataFrame:
-    return (crew.where((F.col("job") == "Director") & F.col("id").isNotNull())
-                .select("movie_key", F.col("id").alias("director_id")).distinct())
-
-
 def director_crew_overlap_df(credits: DataFrame) -> DataFrame:
     """Per director and other crew member: shared films and share of the
     director's films. Both sides are distinct (movie, person) before the join,
     and a movie has few directors, so the join emits at most a few rows per
     crew credit."""
-    crew = current_credits_child(credits, "crew")
-    directors = _directors(crew)
-    members = (crew.where(F.col("id").isNotNull())
-                   .select("movie_key", F.col("id").alias("crew_id")).distinct())
-    films = directors.groupBy("director_id").agg(F.count(F.lit(1)).alias("director_films"))
-    together = (directors.join(members, "movie_key")
+    directed = directors(credits)
+    members = people_ids(credits, "crew", "crew_id").drop("movie_id")
+    films = directed.groupBy("director_id").agg(F.count(F.lit(1)).alias("director_films"))
+    together = (directed.join(members, "movie_key")
                          .where(F.col("director_id") != F.col("crew_id"))
                          .groupBy("director_id", "crew_id")
                          .agg(F.count(F.lit(1)).alias("films_together")))
@@ -360,14 +348,13 @@ def director_actor_pairs_df(credits: DataFrame, min_movies: int = 2) -> DataFram
     Only directors with at least ``min_movies`` films and actors with at least
     that many movies can qualify, so both sides are pruned before the join.
     """
-    crew = current_credits_child(credits, "crew")
-    directors = _directors(crew)
-    films = directors.groupBy("director_id").agg(F.count(F.lit(1)).alias("director_films"))
-    actors = _people(current_credits_child(credits, "cast"), "actor_id").drop("movie_id")
+    directed = directors(credits)
+    films = directed.groupBy("director_id").agg(F.count(F.lit(1)).alias("director_films"))
+    actors = people_ids(credits, name="actor_id").drop("movie_id")
     busy_actors = (actors.groupBy("actor_id").agg(F.count(F.lit(1)).alias("n"))
                          .where(F.col("n") >= min_movies).select("actor_id"))
     busy_directors = films.where(F.col("director_films") >= min_movies)
-    d = directors.join(busy_directors.select("director_id"), "director_id", "left_semi")
+    d = directed.join(busy_directors.select("director_id"), "director_id", "left_semi")
     a = actors.join(busy_actors, "actor_id", "left_semi")
     pairs = (d.join(a, "movie_key")
               .where(F.col("director_id") != F.col("actor_id"))
@@ -388,7 +375,7 @@ def costar_pairs_df(credits: DataFrame, min_movies: int = 2) -> DataFrame:
     A pair can only qualify if both people have that many movies, so people
     below the bar are removed before the self-join.
     """
-    people = _people(current_credits_child(credits, "cast")).drop("movie_id")
+    people = people_ids(credits).drop("movie_id")
     busy = (people.groupBy("person_id").agg(F.count(F.lit(1)).alias("n"))
                   .where(F.col("n") >= min_movies).select("person_id"))
     p = people.join(busy, "person_id", "left_semi")
@@ -407,18 +394,11 @@ def costar_pairs(spark: SparkSession, tables_dir: str, min_movies: int = 2) -> D
 def crew_career_df(movies: DataFrame, credits: DataFrame, name: str,
                    match: str = "exact") -> DataFrame:
     """Every movie and role of crew members matching ``name``."""
-    crew = current_credits_child(credits, "crew")
-    target = _fold(F.lit(name))
-    folded = _fold("name")
-    if match == "exact":
-        cond = folded == target
-    elif match == "contains":
-        cond = F.contains(folded, target)
-    else:
+    if match not in ("exact", "contains"):
         raise ValueError("match must be 'exact' or 'contains'")
-    roles = (crew.where(cond)
-                 .select(F.col("id").alias("person_id"), "name", "movie_id", "department", "job")
-                 .distinct())
+    target = _fold(F.lit(name))
+    roles = current_people(credits, "crew", ["id", "name", "department", "job"], lambda e: (
+        _fold(e["name"]) == target if match == "exact" else F.contains(_fold(e["name"]), target))).withColumnRenamed("id", "person_id")
     facts = current_movie_facts(movies, ["movie_id", "title", "release_date"])
     return (roles.join(facts, "movie_id", "left")
                  .select("person_id", "name", "movie_id", "title", "release_date",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.conversions import release_year
-from marquee.plans.current import current_child_with_facts, current_credits_child, current_movie_facts
+from marquee.plans.current import current_child_with_facts, people_ids, current_movie_facts
 from marquee.plans.silver import CHILD_TABLES, build_child
 from marquee.sources import bronze
 from marquee.sources.storage import checkpoint_root
@@ -76,9 +76,7 @@ def approx_costar_degree_df(credits: DataFrame) -> DataFrame:
     Each movie's cast becomes one theta sketch; a person's co-stars are the
     union of the sketches of their movies, minus the person.
     """
-    cast = current_credits_child(credits, "cast")
-    members = (cast.where(F.col("id").isNotNull())
-                   .select(F.col("id").alias("person_id"), "movie_id").distinct())
+    members = people_ids(credits).drop("movie_key")
     sketches = members.groupBy("movie_id").agg(
         F.theta_sketch_agg("person_id", SKETCH_LG).alias("s"))
     return (members.join(sketches, "movie_id")

@@ -8,11 +8,14 @@ reducing, so the JSON a query does not use is never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from marquee.functions.conversions import cast_string
+from marquee.functions.json import parse_json_array
 from marquee.operators.versions import latest_per_key
 from marquee.plans.silver import CHILD_TABLES, build_child, movies_columns
 
@@ -63,6 +66,33 @@ def current_credits_child(credits: DataFrame, name: str, extra_fields: Sequence[
     return build_child(spec, rows, tuple(extra_fields), keep=(F.col("movie_id").alias("movie_key"),))
 
 
+def current_people(credits: DataFrame, table: str, fields: Sequence[str], where: Callable[[Column], Column],
+                   tested: Sequence[str] = ()) -> DataFrame:
+    """Different people in each movie's current cast or crew: movie_key, movie_id and ``fields``.
+
+    ``where`` tells by an element, of which it may use ``fields`` and ``tested``, whether
+    it counts. Cells are parsed before the newest rows are chosen, so only wanted
+    fields of wanted people are shuffled; movies without any have no row.
+    """
+    element = CHILD_TABLES[table].element
+    parsed = parse_json_array(table, T.StructType([element[f] for f in dict.fromkeys([*fields, *tested])]))
+    people = F.transform(F.filter(parsed, where), lambda e: F.struct(*[e[f].alias(f) for f in fields]))
+    found = credits.select("movie_id", "extracted_at", "source_file", F.array_distinct(people).alias("people"))
+    return current_credit_rows(found, ["people"]).select(
+        F.col("movie_id").alias("movie_key"), cast_string("movie_id").alias("movie_id"), F.inline("people"))
+
+
+def people_ids(credits: DataFrame, table: str = "cast", name: str = "person_id") -> DataFrame:
+    """Different (movie_key, movie_id, person) of current casts or crews."""
+    return current_people(credits, table, ["id"], lambda e: e["id"].isNotNull()).withColumnRenamed("id", name)
+
+
+def directors(credits: DataFrame) -> DataFrame:
+    """Different (movie_key, director_id) of current crews."""
+    found = current_people(credits, "crew", ["id"], lambda e: (e["job"] == "Director") & e["id"].isNotNull(), ["job"])
+    return found.select("movie_key", F.col("id").alias("director_id"))
+
+
 def current_child_with_facts(movies: DataFrame, name: str, facts: Sequence[str],
                              extra_fields: Sequence[str] = ()) -> DataFrame:
     """A movies-feed child table of current movies with typed movie columns

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.operators.columns import strip_ws
 from marquee.plans.silver import CHILD_TABLES, build_child
 from marquee.sources import bronze, commits
 from marquee.sources.storage import new_work_dir
@@ -26,7 +27,7 @@ FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
 
 def name_key(name: Column) -> Column:
     """A name in lower case, without white space (of any alphabet) at both ends."""
-    return F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
+    return F.lower(strip_ws(name))
 
 
 def names_in_files(credits: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def _health(df: DataFrame, columns) -> DataFrame:
     staged = staged.select(*[x for c in columns for x in (
         F.col(f"{c}__p"), F.col(f"{c}__isnull"),
         F.when(F.col(f"{c}__p").isNull() & F.col(f"{c}__raw").isNotNull(),
-               strip_ws(F.col(f"{c}__raw")).isin("", "null")).alias(f"{c}__blank"))])
+               F.regexp_replace(f"{c}__raw", r"^\s+|\s+$", "").isin("", "null")).alias(f"{c}__blank"))])
     states = []
     for c in columns:
         p = F.col(f"{c}__p")

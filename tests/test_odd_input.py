@@ -29,7 +29,7 @@ def test_lone_returns_are_text_and_odd_numbers_are_rejected(spark):
     body = "id,title,popularity\n1,a\rb,7.5\n2,c,7.5f\n3,d,NaN\r\n4,e,1e3\n"
     drops = spark.createDataFrame([("f", "movies", dt.datetime(2024, 5, 1), body)],
                                   "file_name string, dataset string, landed_at timestamp, body string")
-    out = csv_landing.checked_records(csv_landing.split_records(drops), "movies").collect()
+    out = csv_landing.checked_dataset(csv_landing.split_records(drops), "movies").collect()
     assert {r.fields[0]: (r.fields[1], r.reason) for r in out} == {
         "1": ("a\rb", None), "2": ("c", "bad_number"), "3": ("d", "bad_number"), "4": ("e", None)}
 

@@ -29,5 +29,14 @@ def test_scans_read_only_needed_columns(spark, medium_dir):
 
 
 def test_filters_reach_the_scan(spark, medium_dir):
-    plan = _plan(analytics.revenue_by_genre(spark, medium_dir))
+    plan = _plan(analytics.revenue_by_company(spark, medium_dir))
     assert "PushedFilters: [IsNotNull(id)]" in plan
+
+
+def test_lookups_shuffle_only_the_people_they_need(spark, medium_dir):
+    for query in (analytics.top_grossing_for_actor, analytics.crew_career, analytics.costar_pairs):
+        lines = _plan(query(spark, medium_dir)).splitlines()
+        # the aggregate below an exchange tells what is shuffled
+        partial = [x for x in lines if "partial_max(struct(extracted_at" in x and "people" in x]
+        assert partial
+        assert not any(f"{name}, " in x.split("partial_max")[1] for x in partial for name in ("cast#", "crew#", "title#"))
