@@ -143,8 +143,9 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int((both[1:] == both[:-1]).sum())
 
 
-def linked(members: list[tuple[int, int, np.ndarray]], percent: int) -> list[tuple[int, int]]:
-    """Links of similar sets that connect all that are connected.
+def linked(members: list[tuple[int, int, np.ndarray]], percent: int, step: int = 256) -> list[tuple[int, int]]:
+    """Links of similar sets that connect all that are connected. What is connected
+    already isn't compared, so a group of close copies takes linear time.
 
     ``members`` are (id, block, set). Members of one block are compared with
     each other only if there is no second block.
@@ -156,30 +157,31 @@ def linked(members: list[tuple[int, int, np.ndarray]], percent: int) -> list[tup
     signs = np.stack([(np.bincount((s & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1) for _, _, s in members])
     signs = (1 - 2 * signs).astype("f4")
     across = block.min() != block.max()
-    root = list(range(len(members)))
-
-    def top(k: int) -> int:
-        while root[k] != k:
-            root[k] = root[root[k]]
-            k = root[k]
-        return k
-
-    links = []
-    for at in range(0, len(members), 512):
-        apart = (BITS - signs[at:at + 512] @ signs.T) / 2
-        near = apart <= differing(sizes[at:at + 512, None] + sizes, percent)
-        near &= np.arange(at, at + len(near))[:, None] < np.arange(len(members))
-        if across:
-            near &= block[at:at + 512, None] != block
-        i, j = np.nonzero(near)
-        for k in np.argsort(apart[i, j], kind="stable"):
-            a, b = int(i[k]) + at, int(j[k])
-            if top(a) != top(b):
-                both = sizes[a] + sizes[b]
-                common = _common(members[a][2], members[b][2])
-                if 100 * common >= percent * (both - common):
-                    root[top(a)] = top(b)
-                    links.append((members[a][0], members[b][0]))
+    left, group, links = np.arange(len(members)), np.arange(len(members)), []
+    while len(left):
+        now, left = left[:step], left[step:]
+        for others in (now, left):
+            if (group[now] == group[now[0]]).all():
+                others = others[group[others] != group[now[0]]]
+            if not len(others):
+                continue
+            apart = (BITS - signs[now] @ signs[others].T) / 2
+            near = apart <= differing(sizes[now][:, None] + sizes[others], percent)
+            if across:
+                near &= block[now][:, None] != block[others]
+            for k, row, far in zip(now, near, apart):
+                hits = np.flatnonzero(row & (group[others] != group[k]))
+                joined = np.zeros(len(members), bool)
+                for h in others[hits[np.argsort(far[hits], kind="stable")]]:
+                    if not joined[group[h]]:
+                        both, common = sizes[k] + sizes[h], _common(members[k][2], members[h][2])
+                        if 100 * common >= percent * (both - common):
+                            joined[group[h]] = True
+                            links.append((members[k][0], members[h][0]))
+                if joined.any():
+                    group[joined[group]] = group[k]
+        # members of a group side by side, so that most steps hold one group only
+        left = left[np.argsort(group[left], kind="stable")]
     return links
 
 

@@ -113,7 +113,9 @@ def encode(vectors: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     rows, size = whole(vectors, 256, keep=("label",))
     if size % PARTS:
         raise ValueError(f"vectors of {size} components can't be cut into {PARTS} equal parts")
-    first = rows.groupBy("vec_id").agg(F.min("x").alias("x")).orderBy(F.col("vec_id").asc_nulls_last()).limit(ENTRIES)
+    ids = F.broadcast(rows.select("vec_id").distinct().orderBy(F.col("vec_id").asc_nulls_last()).limit(ENTRIES).withColumnRenamed("vec_id", "_id"))
+    first = (rows.join(ids, F.col("vec_id").eqNullSafe(F.col("_id"))).groupBy("vec_id").agg(F.min("x").alias("x"))
+             .orderBy(F.col("vec_id").asc_nulls_last()))
     start = [r.x for r in first.collect()]
     books = _cut(np.array(start, np.int64).reshape(len(start), size))
     for _ in range(rounds if start else 0):

@@ -149,3 +149,36 @@ def test_long_words_differ_by_the_place_of_their_letters(spark):
     rows = [(1, "A" * 256 + "B" * 256), (2, "B" * 256 + "A" * 256), (3, "a" * 256 + "b" * 256)]
     out = jaccard.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
     assert {r.doc_id: r.component_id for r in out} == {1: 1, 2: 2, 3: 1}
+
+
+@pytest.mark.parametrize("step", [3, 256])
+def test_verified_links_connect_what_all_pairs_connect(step):
+    from marquee.llm import jaccard
+    rng = np.random.default_rng(8)
+    members = []
+    for k in range(6):
+        w = words(prose(k, 60))
+        for n in range(25):
+            changed = [f"w{n}" if rng.random() < 0.02 else x for x in w]
+            members.append((len(members), n % 2, jaccard.shingles(" ".join(changed), 4)))
+    members = [members[k] for k in rng.permutation(len(members))]
+    for block in (False, True):
+        some = [(i, b if block else 0, s) for i, b, s in members]
+        group = {i: i for i, *_ in some}
+        found = {i: i for i, *_ in some}
+
+        def join(label, a, b):
+            old, new = label[a], label[b]
+            for k, v in label.items():
+                label[k] = new if v == old else v
+
+        for i, b, s in some:
+            for j, c, t in some:
+                common = len(np.intersect1d(s, t))
+                if i < j and (b != c or not block) and 100 * common >= 85 * (len(s) + len(t) - common):
+                    join(group, i, j)
+        links = jaccard.linked(some, 85, step)
+        for a, b in links:
+            assert group[a] == group[b]
+            join(found, a, b)
+        assert len(links) < len(some) and len(set(found.values())) == len(set(group.values())) < len(some)
