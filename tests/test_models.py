@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import json
+import math
 
-from marquee.plans import models
+import numpy as np
+
+from marquee.plans import current, models
+from marquee.sources import bronze
 from tests.helpers import credit_row, credits_df, movie_row, movies_df
 
 
@@ -49,3 +53,36 @@ def test_vocabularies_keep_every_value(spark):
     bags = spark.range(300_000).selectExpr("array('v' || id) AS b")
     stage = models._feature_stages([], ["b"], [])[0]
     assert len(stage.fit(bags).vocabulary) == 300_000
+
+
+def exact_ridge(rows, penalty):
+    """Effects of (label, log_budget, names) by solving the normal equations."""
+    names = sorted({n for _, _, found in rows for n in found})
+    x = np.zeros((len(rows), len(names) + 1))
+    for i, (_, budget, found) in enumerate(rows):
+        x[i, -1] = budget
+        x[i, [names.index(n) for n in found]] = 1
+    y = np.array([r[0] for r in rows])
+    x, y = x - x.mean(axis=0), y - y.mean()
+    return dict(zip(names, np.linalg.solve(x.T @ x + penalty * np.eye(x.shape[1]), x.T @ y)))
+
+
+def test_star_premium_is_the_exact_ridge_solution(spark, medium_dir):
+    movies, credits = bronze.archive_movies(spark, medium_dir), bronze.archive_credits(spark, medium_dir)
+    got = {r["person_id"]: r for r in models.star_premium_df(movies, credits).collect()}
+    facts = {r["movie_id"]: r for r in current.current_movie_facts(
+        movies, ["movie_id", "budget", "revenue", "release_date"]).where("budget > 0 and revenue > 0").collect()}
+    names = {m: {("month", r["release_date"].month)} if r["release_date"] else set() for m, r in facts.items()}
+    for r in current.current_child(movies, "genres").where("name is not null").collect():
+        names.get(r["movie_id"], set()).add(("genre", r["name"]))
+    for r in current.current_credits_child(credits, "cast").where("id is not null").collect():
+        names.get(r["movie_id"], set()).add(("person", r["id"]))
+    effects = exact_ridge([(math.log(r["revenue"]), math.log(r["budget"]), names[m]) for m, r in facts.items()], 10.0)
+    people = {n[1]: e for n, e in effects.items() if n[0] == "person"}
+    assert got.keys() == people.keys()
+    assert max(abs(got[p]["revenue_factor"] / math.exp(e) - 1) for p, e in people.items()) < 1e-6
+    assert all(got[p]["movies"] == sum(("person", p) in n for n in names.values()) for p in people)
+
+
+def test_star_premium_without_movies(spark):
+    assert models.star_premium_df(movies_df(spark, []), credits_df(spark, [])).count() == 0
