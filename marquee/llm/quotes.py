@@ -1,9 +1,10 @@
 """Reply-ordered conversations from messages that quote each other.
 
 Quoted lines start with ``>`` signs, one for each level. Quoted passages and
-their parts are normalised and hashed, and joined to the message that first
-said the same within a channel. Of the messages quoted at the lowest level, the
-one that most of the quoted words come from is the one replied to. Following these links gives each message its conversation and depth.
+their parts are normalised and hashed, and joined to the latest earlier message
+of the channel that said the same. Of the messages quoted at the lowest level, the
+one that most of the quoted words come from is the one replied to, the latest if
+several tie. Following these links gives each message its conversation and depth.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import re
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.common import held
@@ -80,6 +81,33 @@ def _parsed(messages: DataFrame) -> DataFrame:
                 "quoted array<struct<level: int, hash: bigint, words: int>>")
 
 
+def _latest_said(parsed: DataFrame) -> DataFrame:
+    """(place, level, words, origin): each quoted part with the latest message before
+    it that said the same.
+
+    Parts are sorted by hash and time over all partitions, so that one that very
+    many messages say covers several; each then passes on its last message.
+    """
+    place = F.struct("sent", "message")
+    said = parsed.select("channel", F.explode("said").alias("hash"), place.alias("place"),
+                         F.lit(None).cast("int").alias("level"), F.lit(None).cast("int").alias("words"))
+    asked = parsed.select("channel", F.explode("quoted").alias("q"), place.alias("place")).select(
+        "channel", "q.hash", "place", "q.level", "q.words")
+    rows = held(said.unionByName(asked).repartitionByRange("channel", "hash", "place").withColumn("part", F.spark_partition_id()))
+    origin = F.when(F.col("level").isNull(), F.col("place"))
+    # a message doesn't quote itself, so what it says comes after what it quotes
+    inside = Window.partitionBy("channel", "hash", "part").orderBy("place", F.col("level").desc_nulls_last())
+    before = Window.partitionBy("channel", "hash").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (rows.groupBy("channel", "hash", "part").agg(F.max(origin).alias("last"))
+             .select(F.col("channel").alias("_channel"), F.col("hash").alias("_hash"), F.col("part").alias("_part"),
+                     F.max("last").over(before).alias("earlier")).where("earlier is not null"))
+    same = (F.col("part") == F.col("_part")) & (F.col("hash") == F.col("_hash")) & F.col("channel").eqNullSafe(F.col("_channel"))
+    found = rows.withColumn("origin", F.last(origin, ignorenulls=True).over(
+        inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))).where("level is not null")
+    return (found.join(parts, same, "left")
+            .select("place", "level", "words", F.coalesce("origin", "earlier").alias("origin")).where("origin < place"))
+
+
 def conversations(messages: DataFrame) -> DataFrame:
     """``messages`` (channel, sent, message, text) in reply order, without quotes.
 
@@ -92,13 +120,8 @@ def conversations(messages: DataFrame) -> DataFrame:
     one = (messages.where("message is not null").groupBy("message")
            .agg(F.min(F.struct("sent", "channel", "text")).alias("m")).select("message", "m.*"))
     parsed = held(_parsed(one))
-    place = F.struct("sent", "message")
-    first = (parsed.select("channel", F.explode("said").alias("hash"), place.alias("origin"))
-             .groupBy("channel", "hash").agg(F.min("origin").alias("origin")).withColumnRenamed("channel", "_channel"))
-    quotes = parsed.select("channel", place.alias("place"), F.explode("quoted").alias("q")).select("channel", "place", "q.*")
     later = F.struct((-F.col("level")).alias("near"), "shared", "origin")
-    parents = (quotes.join(first, F.col("channel").eqNullSafe(F.col("_channel")) & (quotes.hash == first.hash))
-               .where("origin < place")
+    parents = (_latest_said(parsed)
                .groupBy("place", "level", "origin").agg(F.sum("words").alias("shared"))
                .groupBy(F.col("place.message").alias("message")).agg(F.max(later).alias("p"))
                .select("message", F.col("p.origin.message").alias("parent")))

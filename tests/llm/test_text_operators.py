@@ -182,6 +182,23 @@ def test_quotes_of_parts(spark):
     assert {r.message: r.parent for r in out} == {11: None, 12: 11, 13: 11, 14: None, 15: 14}
 
 
+def test_quotes_link_to_the_latest_earlier_message(spark):
+    # made-up messages for the test: the same words are said again and again, and quoted in between
+    rng = np.random.default_rng(2)
+    rows, latest, parents = [], {}, {}
+    for n in range(1, 600):
+        said = f"Words number {min(int(rng.exponential(1.5)), 4)} of this talk"
+        quote = rng.random() < 0.5
+        rows.append((None if n % 7 == 0 else 1, n, n, f"> {said}\nAnswer {n}" if quote else said))
+        key = (rows[-1][0], said)
+        parents[n] = latest.get(key) if quote else None
+        if not quote:
+            latest[key] = n
+    rows.append((1, 1000, 1000, "> Only here\nOnly here"))  # its own words are no earlier message
+    df = spark.createDataFrame(rows, "channel long, sent long, message long, text string")
+    assert {r.message: r.parent for r in quotes.conversations(df).collect()} == parents | {1000: None}
+
+
 def test_quotes_make_conversations(spark):
     # made-up messages for the test
     rows = [(1, 1, 11, "Hello there"), (1, 2, 12, "> hello there\n\nFine day"), (1, 3, 13, ">> Hello there\n> Fine  day!\nYes"),
