@@ -31,8 +31,29 @@ def _version(name: str) -> str:
     return name.split("-")[1].removesuffix(".0")
 
 
+#: How the files of some licences begin.
+OPENINGS = {
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+}
+
+
+def _tags(name: str) -> list[str]:
+    """The lines by which source files and package metadata name a licence."""
+    if name.endswith("-text"):
+        return []
+    return [f"SPDX-License-Identifier: {name}"] + [f"License: {name}"] * (name in _VERSIONED or name in _GNU)
+
+
 #: Common licence notices as they stand in files and pages, one form a line.
-TEMPLATES = {
+NOTICES = {
     **{k: f"Released under the {name}." for k, name in _NAMED.items()},
     **{k: f"Licensed under the {name}, Version {v}.\nLicensed under the {name} {v}." for k, (name, v) in _VERSIONED.items()},
     **{k: f"This work is licensed under the GNU {name} Public License, version {_version(k)}.\n"
@@ -62,9 +83,11 @@ TEMPLATES = {
                     f"Foundation, either version {v} of the License, or (at your option) any later version."
        for k, name in _GNU.items() for v in [_version(k)]},
 }
+TEMPLATES = {name: "\n".join([forms, *([OPENINGS[name]] if name in OPENINGS else []), *_tags(name)])
+             for name, forms in NOTICES.items()}
 #: Words that tell licences apart; a notice has just those of its template, in order.
 TELLING = re.compile(r"""v?\d+|mit|bsd|isc|zlib|apache|mozilla|eclipse|boost|gnu|general|lesser|affero|cc|cc0|nc|sa|nd
-                     |attribution|noncommercial|sharealike|noderivatives|noderivs|unencumbered""", re.X)
+                     |gpl|lgpl|agpl|mpl|epl|bsl|attribution|noncommercial|sharealike|noderivatives|noderivs|unencumbered""", re.X)
 WORD = re.compile(r"\w+")
 GRAM = 3
 WINDOW = 2

@@ -158,6 +158,13 @@ def test_license_notices_with_spans(spark):
     ("Licensed under the Mozilla Public License, Version 2.0.", ["MPL-2.0"]),
     ("Licensed under the Apache License, Version 1.1.", []),
     ("This project is licensed under the MIT License.", ["MIT"]),
+    ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]), ("SPDX-License-Identifier: House", []),
+    ("# SPDX-License-Identifier: LGPL-3.0-only", ["LGPL-3.0"]), ("SPDX-License-Identifier: EPL-2.0", ["EPL-2.0"]),
+    ("Name: x\nLicense: GPL-3.0-or-later\nSummary: y", ["GPL-3.0"]), ("License: AGPL-3.0", ["AGPL-3.0"]),
+    ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright", ["GPL-3.0"]),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", ["LGPL-3.0"]),
+    ("Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/", ["Apache-2.0"]),
+    ("The GNU General Public License, version 3, came out in June 2007.", []),
 ])
 def test_sibling_licenses_are_told_apart(text, names):
     assert [hit["license"] for hit in licenses.Index(licenses.TEMPLATES).find(text, 0.8)] == names
