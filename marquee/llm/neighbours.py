@@ -32,6 +32,8 @@ TREES = 4
 MIXED = 64
 #: Vectors that every search looks at besides the query's own neighbours.
 ENTRIES = 16
+#: Packed vectors that are sent whole to every executor, in bytes; more are shuffled.
+SENT_BYTES = 32 << 20
 EDGES = "a bigint, b bigint, sim float"
 
 
@@ -78,6 +80,13 @@ def _nearer(groups) -> Iterator[tuple[np.ndarray, ...]]:
         yield ids[i], ids[j], sim[i, j]
 
 
+def _vector_table(nodes: DataFrame) -> DataFrame:
+    """A held table to look vectors up in: broadcast up to ``SENT_BYTES``, however long they are."""
+    table = held(nodes)
+    size = table.agg(F.sum(F.octet_length("vec") + F.lit(32))).first()[0] or 0
+    return F.broadcast(table) if size <= SENT_BYTES else table
+
+
 def _best(edges: DataFrame, keep: int) -> DataFrame:
     """The ``keep`` nearest different neighbours of each vector."""
 
@@ -97,6 +106,7 @@ def vertices(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Vectors that are NULL, zero or hold a NULL or non-finite component take no
     part, nor do NULL ids. A repeated id counts once, with its least vector.
+    Shorter vectors than the longest count as if they ended in zeros.
     """
     fine = F.expr("""embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))
                      and exists(embedding, x -> x <> 0)""")
@@ -104,13 +114,15 @@ def vertices(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
             .groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
     same = rows.groupBy(F.xxhash64("embedding").alias("_h")).agg(F.min("vec_id").alias("id"))
     every = held(rows.withColumn("_h", F.xxhash64("embedding")).join(same, "_h").select("vec_id", "id", "embedding"))
+    longest = every.agg(F.max(F.size("embedding"))).first()[0] or 0
 
     def packed(batches):
         for b in batches:
             out = []
             for v in b.column("embedding"):
                 x = np.array(v.values, "f8")
-                out.append(np.rint(x / np.abs(x).max() * 32767).astype(np.int16).tobytes())
+                x = np.rint(x / np.abs(x).max() * 32767).astype(np.int16)
+                out.append(np.pad(x, (0, longest - len(x))).tobytes())
             yield pa.record_batch([b.column("id"), pa.array(out, pa.binary())], names=["id", "vec"])
 
     return held(every.where("vec_id = id").select("id", "embedding").mapInArrow(packed, "id bigint, vec binary")), every
@@ -167,7 +179,7 @@ def neighbour_graph(nodes: DataFrame, keep: int = NEIGHBOURS, rounds: int = 2) -
     for _ in range(rounds):
         furthest = edges.groupBy(F.col("a").alias("id")).agg(
             F.when(F.count(F.lit(1)) >= keep, F.min("sim")).otherwise(F.lit(-1.0)).cast("float").alias("least"))
-        members = _both_ways(edges, keep).join(lookup(nodes.join(furthest, "id")), "id")
+        members = _both_ways(edges, keep).join(_vector_table(nodes.join(furthest, "id")), "id")
         found = (members.select("center", "id", "least", "vec").repartition("center").sortWithinPartitions("center")
                  .mapInArrow(joined, EDGES))
         edges = held(_best(edges.unionByName(found), keep))
@@ -196,19 +208,20 @@ def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, rounds: int =
     entries = F.broadcast(nodes.select("id").orderBy(F.xxhash64("id")).limit(ENTRIES))
     near = near.unionByName(queries.crossJoin(entries).where("id <> query").select(
         "query", "id", F.lit(0.0).cast("float").alias("sim"), F.lit(False).alias("open"), F.lit(False).alias("seen")))
+    table = _vector_table(nodes)
     for _ in range(rounds + 1):
         front = lookup(near.where("open").select("query", F.col("id").alias("center")), 500_000)
         more = graph.join(front, "center").select("query", "id", F.lit(False).alias("seen"))
         both = (near.select("query", "id", (F.col("seen") | F.col("open")).alias("seen")).unionByName(more)
                 .groupBy("query", "id").agg(F.max("seen").alias("seen")))
-        near = held(both.join(lookup(nodes, 200_000), "id").select("query", "id", "seen", "vec")
+        near = held(both.join(table, "id").select("query", "id", "seen", "vec")
                     .repartition("query").sortWithinPartitions("query")
                     .mapInArrow(ranked, "query bigint, id bigint, sim float, open boolean, seen boolean"))
     return near.select("query", "id", "sim")
 
 
 def dot(a: str, b: str) -> Column:
-    return F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> double(x) * double(y)), 0D, (s, x) -> s + x)")
+    return F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> coalesce(double(x) * double(y), 0D)), 0D, (s, x) -> s + x)")
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:

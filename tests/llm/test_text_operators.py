@@ -278,6 +278,17 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("sent", [0, 1 << 20])
+def test_nearest_of_vectors_of_different_lengths(spark, monkeypatch, sent):
+    monkeypatch.setattr(neighbours, "SENT_BYTES", sent)  # vectors are shuffled, or sent to all executors
+    rng = np.random.default_rng(4)
+    rows = [(k, rng.standard_normal(int(rng.integers(3, 9))).tolist()) for k in range(120)]
+    unit = np.array([np.pad(v, (0, 8 - len(v))) / np.linalg.norm(v) for _, v in rows])
+    got = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 10).collect()
+    want = {(q, n, int(i)) for q in range(10) for n, i in enumerate([i for i in np.argsort(-(unit @ unit[q])) if i != q][:5], 1)}
+    assert {(r.query_id, r.rank, r.vec_id) for r in got} == want
+
+
 def test_nearest_among_near_copies_and_far_from_all(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal(64)
