@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from marquee.operators.graph import pagerank
 from marquee.plans import approx, graphs
 from marquee.sources import bronze
 
@@ -100,6 +101,15 @@ def test_pagerank_matches_power_iteration(spark, small_dir):
         assert abs(got[p] - r[idx[p]]) <= 1e-6 * r[idx[p]]
 
 
+def test_pagerank_does_not_list_the_links_of_a_large_group(spark):
+    # 30,000 people share one group, which makes 450 million links
+    members = spark.range(30_000).selectExpr("id AS v", "0 AS g").unionByName(
+        spark.createDataFrame([(0, 1), (1, 1), (30_000, 1), (30_001, 2)], "v long, g int"))
+    got = {r.v: r.rank for r in pagerank(members, "v", "g").collect()}
+    assert len(got) == 30_002 and abs(sum(got.values()) - 1) < 1e-9
+    assert abs(got[0] - got[1]) < 1e-12 and got[0] > got[2] > got[30_001]
+
+
 def test_costar_degree_estimates(spark, medium_dir):
     by_movie, by_person = _casts(spark, medium_dir)
     nb = _neighbours(by_movie)
