@@ -19,18 +19,21 @@ def flag_superseded(key, batches, state):
     """Walk this movie's rows of the micro-batch file by file in landing order;
     a row is superseded when an earlier-landed file held a newer version.
     State keeps the greatest extracted_at seen in files already processed."""
+    from itertools import groupby
+
     import pandas as pd
 
-    pdf = pd.concat(list(batches), ignore_index=True)
-    newest = state.get[0] if state.exists else None
-    if newest is not None:
-        newest = pd.Timestamp(newest)
+    # plain rows: most movies have one or two in a batch, for which frames are slow
+    rows = sorted((r for pdf in batches for r in zip(pdf["day"], pdf["source_file"], pdf["extracted_at"]) if not pd.isna(r[2])),
+                  key=lambda r: r[:2])
+    newest = pd.Timestamp(state.get[0]) if state.exists else None
     out = []
-    for (_, source_file), grp in pdf.groupby(["day", "source_file"], sort=True):
+    for (_, source_file), group in groupby(rows, key=lambda r: r[:2]):
+        times = [r[2] for r in group]
         if newest is not None:
-            for ts in grp.loc[grp["extracted_at"] < newest, "extracted_at"]:
-                out.append((key[0], source_file, ts, newest))
-        top = grp["extracted_at"].max()
-        newest = top if newest is None else max(newest, top)
-    state.update((newest.to_pydatetime(),))
-    yield pd.DataFrame(out, columns=OUT_COLUMNS)
+            out += [(key[0], source_file, t, newest) for t in times if t < newest]
+        newest = max(times) if newest is None else max(newest, *times)
+    if newest is not None:
+        state.update((newest.to_pydatetime(),))
+    if out:
+        yield pd.DataFrame(out, columns=OUT_COLUMNS)

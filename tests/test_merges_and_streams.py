@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from marquee.operators.versions import latest_per_key
 from marquee.plans import jobs
 from marquee.plans.silver import TABLE_NAMES, build_silver
 from marquee.sources import bronze, storage
+from marquee.streaming.superseded import flag_superseded
 from tests.helpers import as_set
 
 
@@ -100,3 +102,19 @@ def test_table_overwrite_and_publish_tables_replace_without_deleting(spark, scra
     storage.publish_tables({"a": spark.range(2).toDF("movie_id"), "b": spark.range(4).toDF("movie_id")}, root)
     counts = {r.table_name: r.row_count for r in jobs.published_counts(spark, root).collect()}
     assert counts == {"a": 2, "b": 4}
+
+
+def test_movies_without_late_rows_send_nothing_back():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def arrive(*rows):
+        return list(flag_superseded((1,), [pd.DataFrame(rows, columns=["day", "source_file", "extracted_at"])], state))
+
+    state, (old, new) = State(), pd.to_datetime(["2024-05-01", "2024-05-02"])
+    assert arrive((1, "a", new), (1, "a", old)) == []
+    (late,) = arrive((2, "b", old), (2, "b", new))
+    assert late.values.tolist() == [[1, "b", old, new]] and state.get == (new.to_pydatetime(),)
