@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 
+from marquee.operators import ridge
 from marquee.plans import current, models
 from marquee.sources import bronze
 from tests.helpers import credit_row, credits_df, movie_row, movies_df
@@ -86,3 +87,25 @@ def test_star_premium_is_the_exact_ridge_solution(spark, medium_dir):
 
 def test_star_premium_without_movies(spark):
     assert models.star_premium_df(movies_df(spark, []), credits_df(spark, [])).count() == 0
+
+
+def test_ridge_needs_few_steps_for_many_terms(spark, monkeypatch):
+    monkeypatch.setattr(ridge, "BLOCK_TERMS", 1000)
+    rng = np.random.default_rng(1)
+    rows, people = 1500, 1000
+    amounts, labels = rng.normal(size=rows), rng.normal(17, 2, rows)
+    # each row has an amount, one of twelve terms that add up to the constant, and a few of many others
+    terms = [(i, -1, float(a)) for i, a in enumerate(amounts)] + [(i, 2 ** 40 + i % 12, 1.0) for i in range(rows)]
+    terms += [(i, int(t), 1.0) for i in range(rows) for t in rng.choice(people, 6, replace=False)]
+    got = ridge.ridge_effects(spark.createDataFrame(terms, "row bigint, term bigint, value double"),
+                              spark.createDataFrame(list(enumerate(labels.tolist())), "row bigint, label double"), 10.0, max_steps=60)
+    found = {r["term"]: r for r in got.collect()}
+    names = sorted({t for _, t, _ in terms})
+    at = {t: k for k, t in enumerate(names)}
+    x = np.zeros((rows, len(names)))
+    for i, t, v in terms:
+        x[i, at[t]] = v
+    x, counts = x - x.mean(axis=0), (x != 0).sum(axis=0)
+    exact = np.linalg.solve(x.T @ x + 10.0 * np.eye(len(names)), x.T @ (labels - labels.mean()))
+    assert [found[t]["rows"] for t in names] == counts.tolist()
+    assert np.abs(np.array([found[t]["effect"] for t in names]) - exact).max() < 1e-8
